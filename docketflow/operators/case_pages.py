@@ -25,42 +25,48 @@ from pyspark.sql import functions as F
 
 from docketflow import schema
 from docketflow.functions.dates import parse_filed_date
-from docketflow.functions.html import body_rows, cell_texts, row_cells, table_body
+from docketflow.functions.html import body_rows, cell_texts, row_cells, with_table_sections
 from docketflow.functions.text import blank_to_null, fragment_text, strip_text
 
 META = ["page_id", "request_case_number", "fetched_at", "fetch_status"]
 PARTY_FIELDS = ["name", "address", "attorney"]
 
 
-def table_present(html: Column, table_id: str) -> Column:
-    pattern = rf"(?is)<table\b[^>]*\bid\s*=\s*[\"']?{table_id}[\"']?[^>]*>"
-    return F.coalesce(html.rlike(pattern), F.lit(False))
+def rows_of(section: Column) -> Column:
+    """Body rows of a table section; empty when the page has no such table.
+
+    The section is referenced twice on purpose: the optimizer then keeps the
+    compiled projection that built it instead of inlining it here.
+    """
+    return F.when(section.isNull(), F.array().cast("array<string>")).otherwise(body_rows(section))
 
 
-def summary_array(html: Column, table_id: str = schema.SUMMARY_TABLE_ID) -> Column:
-    """Body rows of the summary table as ``struct(pos, text, label, value, ok)``."""
+def summary_array(section: Column) -> Column:
+    """Rows of a summary-table section as ``struct(pos, text, label, value, ok)``."""
     texts = F.transform(
-        body_rows(table_body(html, table_id)),
+        rows_of(section),
         lambda r: strip_text(F.array_join(F.transform(row_cells(r), lambda c: fragment_text(c)), " ")),
     )
+    split = F.transform(
+        texts, lambda t, i: F.struct(i.alias("pos"), t.alias("text"), F.split(F.upper(t), ":").alias("parts"))
+    )
 
-    def field(text: Column, i: Column) -> Column:
-        parts = F.split(F.upper(text), ":")
-        ok = F.size(parts) == 2
+    def field(row: Column) -> Column:
+        ok = F.size(row["parts"]) == 2
         return F.struct(
-            i.alias("pos"),
-            text.alias("text"),
-            F.when(ok, strip_text(F.get(parts, 0))).alias("label"),
-            F.when(ok, strip_text(F.get(parts, 1))).alias("value"),
+            row["pos"].alias("pos"),
+            row["text"].alias("text"),
+            F.when(ok, strip_text(F.get(row["parts"], 0))).alias("label"),
+            F.when(ok, strip_text(F.get(row["parts"], 1))).alias("value"),
             ok.alias("ok"),
         )
 
-    return F.transform(texts, field)
+    return F.transform(split, field)
 
 
-def party_array(html: Column, table_id: str = schema.PARTY_TABLE_ID) -> Column:
-    """Body rows of the party table as ``struct(pos, name, address, role, attorney, n_cells)``."""
-    cells = F.transform(body_rows(table_body(html, table_id)), lambda r: cell_texts(r, ""))
+def party_array(section: Column) -> Column:
+    """Rows of a party-table section as ``struct(pos, name, address, role, attorney, n_cells)``."""
+    cells = F.transform(rows_of(section), lambda r: cell_texts(r, ""))
     return F.transform(
         cells,
         lambda c, i: F.struct(
@@ -74,18 +80,24 @@ def party_array(html: Column, table_id: str = schema.PARTY_TABLE_ID) -> Column:
     )
 
 
+def with_sections(pages: DataFrame, *names: str) -> DataFrame:
+    """Replace ``html`` by the named table sections (``summary``, ``parties``)."""
+    ids = {"summary": schema.SUMMARY_TABLE_ID, "parties": schema.PARTY_TABLE_ID}
+    return with_table_sections(pages, "html", {f"{n}_section": ids[n] for n in names})
+
+
 def page_facts(case_pages: DataFrame) -> DataFrame:
     """Parse every captured page (copies included) into compact arrays; drops ``html``."""
-    html = F.col("html")
-    return case_pages.select(
+    sections = with_sections(case_pages, "summary", "parties")
+    return sections.select(
         "page_id",
         F.col("case_number").alias("request_case_number"),
         "fetched_at",
         "fetch_status",
-        table_present(html, schema.SUMMARY_TABLE_ID).alias("has_summary"),
-        table_present(html, schema.PARTY_TABLE_ID).alias("has_parties"),
-        summary_array(html).alias("summary"),
-        party_array(html).alias("parties"),
+        F.col("summary_section").isNotNull().alias("has_summary"),
+        F.col("parties_section").isNotNull().alias("has_parties"),
+        summary_array(F.col("summary_section")).alias("summary"),
+        party_array(F.col("parties_section")).alias("parties"),
     )
 
 

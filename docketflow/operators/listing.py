@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow import schema
-from docketflow.functions.html import body_rows, has_form, row_cells, table_body
+from docketflow.functions.html import body_rows, has_form, row_cells, with_table_sections
 from docketflow.functions.text import blank_to_null, fragment_text
 from docketflow.operators.captures import latest_capture
 
@@ -20,9 +20,10 @@ PAGE_COLUMNS = ["page_id", "court_code", "class_code", "window_start", "window_e
 WINDOW_KEY = ["court_code", "class_code", "window_start", "window_end"]
 
 
-def listing_row_array(html: Column, table_id: str = schema.LISTING_TABLE_ID) -> Column:
-    """Array of ``struct(row_pos, case_number, linked, n_cells)``, one per body row."""
-    cells = F.transform(body_rows(table_body(html, table_id)), row_cells)
+def listing_row_array(section: Column) -> Column:
+    """Array of ``struct(row_pos, case_number, linked, n_cells)``, one per body row of a section."""
+    rows = F.when(section.isNull(), F.array().cast("array<string>")).otherwise(body_rows(section))
+    cells = F.transform(rows, row_cells)
     return F.transform(
         cells,
         lambda c, i: F.struct(
@@ -36,7 +37,10 @@ def listing_row_array(html: Column, table_id: str = schema.LISTING_TABLE_ID) ->
 
 def parse_listing_pages(listing_pages: DataFrame) -> DataFrame:
     """Page metadata plus the ``rows`` array; ``html`` is dropped here."""
-    return listing_pages.select(*PAGE_COLUMNS, listing_row_array(F.col("html")).alias("rows"))
+    sections = with_table_sections(
+        listing_pages.select(*PAGE_COLUMNS, "html"), "html", {"section": schema.LISTING_TABLE_ID}
+    )
+    return sections.select(*PAGE_COLUMNS, listing_row_array(F.col("section")).alias("rows"))
 
 
 def explode_rows(parsed: DataFrame) -> DataFrame:

@@ -26,14 +26,15 @@ from docketflow.operators.store import open_cases
 
 def page_dispositions(case_pages: DataFrame) -> DataFrame:
     """Per captured page: metadata and the DISPOSITION value (null when absent or blank)."""
-    html = F.col("html")
-    summary = cp.summary_array(html)
-    return case_pages.select(
+    sections = cp.with_sections(case_pages, "summary")
+    return sections.select(
         "page_id",
         "case_number",
         "fetched_at",
         "fetch_status",
-        cp.summary_value("DISPOSITION", summary).alias("disposition"),
+        cp.summary_value("DISPOSITION", cp.summary_array(F.col("summary_section"))).alias(
+            "disposition"
+        ),
     )
 
 

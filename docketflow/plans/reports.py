@@ -65,12 +65,12 @@ def retry_candidates(listing_pages: DataFrame, case_pages: DataFrame) -> DataFra
 
 def party_roster(case_pages: DataFrame) -> DataFrame:
     """Every party of the newest usable page of each case, each with their own attorney."""
-    pages = case_pages.select(
+    pages = cp.with_sections(case_pages, "parties").select(
         "page_id",
         "case_number",
         "fetched_at",
         "fetch_status",
-        cp.party_array(F.col("html")).alias("parties"),
+        cp.party_array(F.col("parties_section")).alias("parties"),
     )
     usable = pages.where(
         (F.col("fetch_status") == F.lit("ok"))
@@ -97,13 +97,15 @@ def disposition_history(case_pages: DataFrame) -> DataFrame:
     days from a one-row-per-day table, so a case captured constantly is spread
     over many tasks instead of one.
     """
-    html = F.col("html")
-    captures = case_pages.where(F.col("fetch_status") == F.lit("ok")).select(
+    ok_pages = case_pages.where(F.col("fetch_status") == F.lit("ok"))
+    captures = cp.with_sections(ok_pages, "summary").select(
         "page_id",
         "case_number",
         "fetched_at",
-        cp.table_present(html, schema.SUMMARY_TABLE_ID).alias("has_summary"),
-        cp.summary_value("DISPOSITION", cp.summary_array(html)).alias("disposition"),
+        F.col("summary_section").isNotNull().alias("has_summary"),
+        cp.summary_value("DISPOSITION", cp.summary_array(F.col("summary_section"))).alias(
+            "disposition"
+        ),
     )
     captures = captures.where("has_summary").drop("has_summary").dropDuplicates(["page_id"])
     with_prev = previous_value(

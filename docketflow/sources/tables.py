@@ -34,12 +34,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread_pages(df: DataFrame) -> DataFrame:
+    """Spread a page table over all task slots when its scan yields fewer tasks.
+
+    Parsing pages is CPU work, one page at a time.  A large table is stored
+    as many files and row groups and scans as many tasks, so it is returned
+    unchanged.  A table stored as fewer splits than the session has task
+    slots (at most a few row groups) would parse on that many cores only, so
+    its rows are dealt round-robin over the slots first; that shuffle is
+    bounded by the few splits it applies to.  Column pruning still reaches
+    the scan through the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "listing_pages")
+    return spread_pages(read_table(spark, tables_dir, "listing_pages"))
 
 
 def case_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "case_pages")
+    return spread_pages(read_table(spark, tables_dir, "case_pages"))
 
 
 def raw_store(spark: SparkSession, tables_dir: str) -> DataFrame:
