@@ -3,8 +3,8 @@
 Spark's CSV defaults lose data (values are trimmed, quotes are escaped with a
 backslash, a supplied schema binds by position), so reading and writing pin
 their options: every field is text, columns are taken by header name, quotes
-are doubled, nothing is trimmed, null is an empty field and an empty string
-is ``""``.  A store is a directory of part files, each with the header row,
+are doubled, nothing is trimmed, null is a bare empty field and an empty
+string is ``""``.  A store is a directory of part files, each with the header row,
 so writes stay parallel.  Multi-line values make CSV parts unsplittable, so a
 very large store reads one task per part file.
 
@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 
 from docketflow import schema
 
-CSV_OPTIONS = {
+_CSV_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
+# Written: null as an empty field, an empty string as "" (quoted).
+CSV_WRITE = {**_CSV_COMMON, "nullValue": ""}
+# Read: only a bare empty field is null (the parser reports it as the null
+# token, a character no field holds); a quoted "" stays an empty string.
+CSV_READ = {**_CSV_COMMON, "multiLine": "true", "nullValue": "\u0000", "emptyValue": ""}
 
 
 class StoreMissingError(FileNotFoundError):
@@ -86,7 +88,7 @@ def to_csv_frame(cases: DataFrame) -> DataFrame:
 
 def write_store_csv(cases: DataFrame, path: str) -> None:
     """Write a new store directory (fails if the path exists)."""
-    to_csv_frame(cases).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    to_csv_frame(cases).write.mode("errorifexists").options(**CSV_WRITE).csv(path)
 
 
 def read_store_text(spark: SparkSession, path: str) -> DataFrame:
@@ -100,7 +102,7 @@ def read_store_text(spark: SparkSession, path: str) -> DataFrame:
         if not previous:
             raise StoreMissingError(f"no case store at {path}")
         path = previous[-1]
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    return spark.read.options(**CSV_READ).option("inferSchema", "false").csv(path)
 
 
 def replace_store(spark: SparkSession, cases: DataFrame, path: str) -> None:
@@ -139,7 +141,7 @@ def write_once(df: DataFrame, path: str) -> bool:
     if path_exists(spark, path):
         return False
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(staging)
+    df.write.mode("errorifexists").options(**CSV_WRITE).csv(staging)
     _rename(spark, staging, path)
     return True
 
@@ -152,10 +154,10 @@ def issues_path(folder: str, start, end) -> str:
 def write_issues(issues: DataFrame, folder: str, start, end) -> str:
     """Write failed case ids with the header ``case_id,reason``; returns the location."""
     out = issues_path(folder, start, end)
-    issues.select("case_id", "reason").write.mode("errorifexists").options(**CSV_OPTIONS).csv(out)
+    issues.select("case_id", "reason").write.mode("errorifexists").options(**CSV_WRITE).csv(out)
     return out
 
 
 def read_issues(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema.ISSUES).csv(location)
+    return spark.read.options(**CSV_READ).schema(schema.ISSUES).csv(location)
 
