@@ -41,7 +41,8 @@ def page_dispositions(case_pages: DataFrame) -> DataFrame:
 def lookup_open_case_pages(case_pages: DataFrame, store: DataFrame) -> DataFrame:
     """Page metadata of captured pages that belong to open stored cases, once per page."""
     meta = case_pages.select("page_id", "case_number", "fetched_at", "fetch_status")
-    return meta.join(open_cases(store), "case_number", "left_semi").dropDuplicates(["page_id"])
+    pages = meta.join(open_cases(store), "case_number", "left_semi").dropDuplicates(["page_id"])
+    return pages.select("page_id", "case_number", "fetched_at", "fetch_status")
 
 
 def newest_checks(case_pages: DataFrame, store: DataFrame) -> DataFrame:
