@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from docketflow import schema
 from docketflow.functions.dates import compact, parse_compact_date, slashed
+from docketflow.operators.store import HIGH_WATER_MARK_SQL
 
 
 class RangeError(ValueError):
@@ -164,3 +165,85 @@ def parse_compact(text: str | None) -> dt.date | None:
         return dt.date(int(text[4:]), int(text[:2]), int(text[2:4]))
     except ValueError:
         return None
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over ``run_requests`` and ``case_store`` that state what
+# the range operators return.  Tests compare the Spark jobs with them.
+
+
+def _sql_compact(col: str) -> str:
+    return (
+        rf"CASE WHEN regexp_full_match({col}, '\d{{8}}') "
+        f"THEN CAST(try_strptime({col}, '%m%d%Y') AS DATE) END"
+    )
+
+
+PARSE_COMPACT_DATE_SQL = (
+    f"SELECT request_id, {_sql_compact('start_arg')} AS start_date, "
+    f"{_sql_compact('end_arg')} AS end_date FROM run_requests"
+)
+
+_SQL_RESOLVED = f"""
+hw AS ({HIGH_WATER_MARK_SQL}),
+resolved AS (
+    SELECT request_id, start_arg, end_arg, as_of,
+           CASE WHEN start_arg IS NOT NULL THEN {_sql_compact('start_arg')}
+                ELSE (SELECT max_filed_date + CAST(1 AS INTEGER) FROM hw) END AS range_start,
+           CASE WHEN end_arg IS NOT NULL THEN {_sql_compact('end_arg')} ELSE as_of END AS range_end,
+           start_arg IS NULL AS start_derived
+    FROM run_requests),
+checked AS (
+    SELECT *,
+           CASE WHEN range_start IS NULL OR range_end IS NULL THEN 'bad_date'
+                WHEN range_start > range_end THEN 'start_after_end'
+                WHEN range_end > as_of THEN 'end_after_today' END AS error
+    FROM resolved),
+windows AS (
+    SELECT request_id, window_id, range_start + CAST(8 * window_id AS INTEGER) AS window_start,
+           least(range_start + CAST(8 * window_id + 7 AS INTEGER), range_end) AS window_end
+    FROM (SELECT request_id, range_start, range_end,
+                 unnest(range(0, date_diff('day', range_start, range_end) // 8 + 1)) AS window_id
+          FROM checked WHERE error IS NULL))
+"""
+
+RESOLVE_RANGE_SQL = f"WITH {_SQL_RESOLVED} SELECT request_id, range_start, range_end, start_derived FROM resolved"
+
+VALIDATE_RANGE_SQL = f"WITH {_SQL_RESOLVED} SELECT request_id, range_start, range_end, error FROM checked"
+
+DATE_WINDOWS_SQL = (
+    f"WITH {_SQL_RESOLVED} SELECT request_id, CAST(window_id AS INTEGER) AS window_id, "
+    "window_start, window_end FROM windows"
+)
+
+BATCH_COUNT_SQL = f"""
+WITH {_SQL_RESOLVED}
+SELECT request_id, CAST(date_diff('day', range_start, range_end) AS INTEGER) AS day_span,
+       CAST(ceil(date_diff('day', range_start, range_end) / 8) AS BIGINT) AS batches,
+       (SELECT count(*) FROM windows w WHERE w.request_id = c.request_id) AS window_total
+FROM checked c WHERE error IS NULL
+"""
+
+FORMAT_WINDOW_DATES_SQL = f"""
+WITH {_SQL_RESOLVED}
+SELECT request_id, CAST(window_id AS INTEGER) AS window_id,
+       strftime(window_start, '%m%d%Y') AS start_compact, strftime(window_end, '%m%d%Y') AS end_compact,
+       strftime(window_start, '%m/%d/%Y') AS start_slashed, strftime(window_end, '%m/%d/%Y') AS end_slashed
+FROM windows
+"""
+
+RESOLVE_RUN_REQUESTS_SQL = f"""
+WITH {_SQL_RESOLVED},
+status AS (
+    SELECT *,
+           CASE WHEN error IS NULL THEN 'run'
+                WHEN start_derived AND error = 'start_after_end' THEN 'empty'
+                ELSE 'invalid' END AS status
+    FROM checked)
+SELECT request_id, range_start, range_end, status,
+       CAST(CASE WHEN status = 'run'
+                 THEN (SELECT count(*) FROM windows w WHERE w.request_id = s.request_id)
+                 ELSE 0 END AS INTEGER) AS window_count
+FROM status s
+"""

@@ -214,3 +214,120 @@ def append_cases(store: DataFrame, new: DataFrame, skip_existing: bool = False)
         stored = store.where(F.col("case_number").isNotNull()).select("case_number")
         new = new.join(stored, "case_number", "left_anti")
     return store.select(*schema.CASE_COLUMNS).unionByName(new, allowMissingColumns=True)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the raw ``case_store`` table that state what the
+# operators above return.  Tests run them beside the Spark jobs on small
+# folders and compare the rows.
+
+# One whitespace character as Python's ``str.isspace`` defines it, for RE2.
+_SQL_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _sql_store_date(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, "
+        r"'\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?') "
+        f"THEN CAST(try_strptime(left({col}, 10), '%Y-%m-%d') AS DATE) END"
+    )
+
+
+def _sql_blank(col: str) -> str:
+    return f"regexp_full_match({col}, '{_SQL_WS}*')"
+
+
+_SQL_TYPED_STORE = (
+    "typed AS (SELECT "
+    + ", ".join(
+        f"{_sql_store_date(c)} AS {c}" if c in schema.DATE_COLUMNS else c for c in schema.CASE_COLUMNS
+    )
+    + " FROM case_store)"
+)
+_SQL_LATEST_ROWS = (
+    "latest AS (SELECT * FROM typed WHERE case_number IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY last_updated DESC NULLS LAST) = 1)"
+)
+_SQL_DISPOSITION = r"'(?s)^(\d{1,2}/\d{1,2}/\d{4})[ \t\n\x{0B}\f\r]*-[ \t\n\x{0B}\f\r]*(.*)$'"
+_SQL_SPLIT = (
+    f"CASE WHEN regexp_matches(disposition, {_SQL_DISPOSITION}) THEN "
+    f"CAST(try_strptime(regexp_extract(disposition, {_SQL_DISPOSITION}, 1), '%m/%d/%Y') AS DATE) END "
+    "AS disposition_date, "
+    f"CASE WHEN regexp_matches(disposition, {_SQL_DISPOSITION}) THEN "
+    f"regexp_extract(disposition, {_SQL_DISPOSITION}, 2) ELSE disposition END AS outcome"
+)
+
+READ_CASE_STORE_SQL = f"WITH {_SQL_TYPED_STORE} SELECT * FROM typed"
+
+BLANK_TO_NULL_SQL = (
+    f"WITH {_SQL_TYPED_STORE} SELECT "
+    + ", ".join(
+        c if c in schema.DATE_COLUMNS else f"CASE WHEN NOT {_sql_blank(c)} THEN {c} END AS {c}"
+        for c in schema.CASE_COLUMNS
+    )
+    + " FROM typed"
+)
+
+OPEN_CASES_SQL = (
+    f"WITH {_SQL_TYPED_STORE} SELECT DISTINCT case_number FROM typed "
+    "WHERE disposition IS NULL AND case_number IS NOT NULL"
+)
+
+HIGH_WATER_MARK_SQL = f"WITH {_SQL_TYPED_STORE} SELECT max(filed_date) AS max_filed_date FROM typed"
+
+SPLIT_DISPOSITION_SQL = (
+    f"WITH {_SQL_TYPED_STORE} SELECT case_number, disposition, {_SQL_SPLIT} "
+    "FROM typed WHERE disposition IS NOT NULL"
+)
+
+DEDUPE_STORE_SQL = f"WITH {_SQL_TYPED_STORE}, {_SQL_LATEST_ROWS} SELECT * FROM latest"
+
+STORE_DUPLICATES_SQL = f"""
+WITH {_SQL_TYPED_STORE},
+keyed AS (SELECT * FROM typed WHERE case_number IS NOT NULL),
+counts AS (
+    SELECT case_number, count(*) AS row_count, max(last_updated) AS latest_update
+    FROM keyed GROUP BY case_number HAVING count(*) > 1),
+kinds AS (SELECT case_number, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM keyed) GROUP BY case_number)
+SELECT case_number, row_count, distinct_rows, latest_update
+FROM counts JOIN kinds USING (case_number)
+"""
+
+VALIDATE_CASE_STORE_SQL = f"""
+SELECT case_number, case_id,
+    CASE WHEN case_id IS NOT NULL THEN 'legacy_issue_row'
+         WHEN case_number IS NULL OR {_sql_blank("case_number")} THEN 'no_case_number'
+         WHEN filed_date IS NOT NULL AND {_sql_store_date("filed_date")} IS NULL THEN 'bad_filed_date'
+         WHEN last_updated IS NOT NULL AND {_sql_store_date("last_updated")} IS NULL THEN 'bad_last_updated'
+    END AS reason
+FROM case_store
+"""
+
+ASSIGN_WINDOWS_SQL = f"""
+WITH {_SQL_TYPED_STORE},
+ids AS (
+    SELECT case_number, filed_date,
+           CAST(floor(date_diff('day', DATE '2019-01-01', filed_date) / 8) AS INTEGER) AS window_id
+    FROM typed WHERE filed_date >= DATE '2019-01-01')
+SELECT case_number, filed_date, window_id,
+       DATE '2019-01-01' + 8 * window_id AS window_start,
+       DATE '2019-01-01' + 8 * window_id + 7 AS window_end
+FROM ids
+"""
+
+DISPOSITION_OUTCOMES_SQL = f"""
+WITH {_SQL_TYPED_STORE}, {_SQL_LATEST_ROWS},
+split AS (SELECT case_number, {_SQL_SPLIT} FROM latest WHERE disposition IS NOT NULL)
+SELECT outcome, CAST(date_trunc('month', disposition_date) AS DATE) AS disposition_month,
+       count(case_number) AS cases
+FROM split GROUP BY ALL
+"""
+
+LANDLORD_FILING_COUNTS_SQL = f"""
+WITH {_SQL_TYPED_STORE}, {_SQL_LATEST_ROWS}
+SELECT plaintiff_name, CAST(year(filed_date) AS INTEGER) AS filing_year,
+       count(DISTINCT case_number) AS cases,
+       count(DISTINCT case_number) FILTER (WHERE disposition IS NULL) AS still_open
+FROM latest GROUP BY ALL
+"""

@@ -1,7 +1,44 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
 
-Each statement reads the tables as views named after them.  Tests compare the
-Spark jobs with these statements on small folders.
+Each statement reads the input tables as views named after them
+(``listing_pages``, ``case_pages``, ``case_store``, ``run_requests``,
+``case_classes``).  The statements live beside the operators they describe;
+this module only gathers them by job name.  Tests run both on small folders
+and compare the rows.  Jobs that parse case pages, write files, stream, or
+estimate (the ``approx_`` jobs) have no entry.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from docketflow.operators import listing, ranges, store
+from docketflow.plans import reports
+
+ORACLE_SQL: dict[str, str] = {
+    "read_case_store": store.READ_CASE_STORE_SQL,
+    "blank_to_null": store.BLANK_TO_NULL_SQL,
+    "open_cases": store.OPEN_CASES_SQL,
+    "high_water_mark": store.HIGH_WATER_MARK_SQL,
+    "split_disposition": store.SPLIT_DISPOSITION_SQL,
+    "dedupe_store": store.DEDUPE_STORE_SQL,
+    "store_duplicates": store.STORE_DUPLICATES_SQL,
+    "validate_case_store": store.VALIDATE_CASE_STORE_SQL,
+    "assign_windows": store.ASSIGN_WINDOWS_SQL,
+    "disposition_outcomes": store.DISPOSITION_OUTCOMES_SQL,
+    "landlord_filing_counts": store.LANDLORD_FILING_COUNTS_SQL,
+    "parse_compact_date": ranges.PARSE_COMPACT_DATE_SQL,
+    "resolve_range": ranges.RESOLVE_RANGE_SQL,
+    "validate_range": ranges.VALIDATE_RANGE_SQL,
+    "date_windows": ranges.DATE_WINDOWS_SQL,
+    "batch_count": ranges.BATCH_COUNT_SQL,
+    "format_window_dates": ranges.FORMAT_WINDOW_DATES_SQL,
+    "resolve_run_requests": ranges.RESOLVE_RUN_REQUESTS_SQL,
+    "latest_case_capture": reports.LATEST_CASE_CAPTURE_SQL,
+    "listing_case_numbers": listing.LISTING_CASE_NUMBERS_SQL,
+    "listing_summary_links": listing.LISTING_SUMMARY_LINKS_SQL,
+    "latest_listing_capture": listing.LATEST_LISTING_CAPTURE_SQL,
+    "filings_per_window": listing.FILINGS_PER_WINDOW_SQL,
+    "filter_classification": listing.FILTER_CLASSIFICATION_SQL,
+}
+
+# Jobs whose result is fixed only on some columns when rows tie; compare these.
+TIE_FREE_COLUMNS: dict[str, list[str]] = {
+    "dedupe_store": ["case_number", "last_updated"],
+}

@@ -234,3 +234,12 @@ __all__ = [
     "retry_candidates",
     "union_periods",
 ]
+
+
+# DuckDB statement over ``case_pages`` that states what latest_case_capture
+# returns; tests compare the Spark job with it.
+LATEST_CASE_CAPTURE_SQL = """
+SELECT case_number, page_id, fetched_at, fetch_status
+FROM (SELECT DISTINCT case_number, page_id, fetched_at, fetch_status FROM case_pages)
+QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY fetched_at DESC, page_id DESC) = 1
+"""
