@@ -225,3 +225,193 @@ def page_records(facts: DataFrame, as_of: dt.date | None) -> DataFrame:
             value = F.col(name)
         fields.append(F.when(F.col("reason").isNull(), value).alias(name))
     return with_reason.select(*META, "reason", "page_filed_date", *fields)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over ``case_pages`` that state what the page-parsing jobs
+# return.  They cut the two tables out with RE2 expressions and build the
+# visible text of each cell the way a browser renders it: source whitespace
+# collapsed, ``<br>`` and block boundaries as line breaks, tags removed,
+# the entities the site writes decoded, every line stripped.  Tests compare
+# the Spark jobs with them.
+
+# Whitespace as Python's str.isspace defines it, for RE2, without and with
+# the line feed.
+_SQL_WS_NO_LF = (
+    r"[\t\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+_SQL_WS = _SQL_WS_NO_LF[:-1] + r"\n]"
+_SQL_BLOCK = (
+    "address|article|aside|blockquote|caption|center|dd|div|dl|dt|fieldset|figcaption|figure|"
+    "footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tbody|tfoot|thead|tr|ul"
+)
+
+
+def _sql_strip(t: str) -> str:
+    return f"regexp_replace({t}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+
+def _sql_cell_text(cell: str, join_lines: bool) -> str:
+    t = rf"regexp_replace({cell}, '(?i)<br\b[^>]*>', chr(10), 'g')"
+    t = rf"regexp_replace({t}, '(?i)</?(?:{_SQL_BLOCK})\b[^>]*>', chr(10), 'g')"
+    t = rf"regexp_replace({t}, '(?i)</t[dh]\s*>', ' ', 'g')"
+    t = f"regexp_replace({t}, '<[^>]*>', '', 'g')"
+    for ref, char in [("&nbsp;", "chr(160)"), ("&#39;", "''''"), ("&quot;", "'\"'"), ("&lt;", "'<'"), ("&gt;", "'>'")]:
+        t = f"replace({t}, '{ref}', {char})"
+    t = f"replace({t}, '&amp;', '&')"
+    t = f"regexp_replace({t}, '{_SQL_WS_NO_LF}*\\n{_SQL_WS_NO_LF}*', chr(10), 'g')"
+    t = _sql_strip(t)
+    if join_lines:
+        t = f"replace({t}, chr(10), '')"
+    return t
+
+
+def _sql_section(table_id: str) -> str:
+    located = (
+        "regexp_extract(html, '(?is)<table\\b[^>]*\\bid\\s*=\\s*[\"'']?"
+        + table_id
+        + "\\b[\"'']?[^>]*>(.*?)(?:</table\\s*>|$)', 1)"
+    )
+    body = rf"regexp_replace({located}, '(?is)<thead\b.*?(?:</thead\s*>|$)', '', 'g')"
+    body = rf"regexp_replace({body}, '(?s)<!--.*?-->', '', 'g')"
+    body = rf"regexp_replace({body}, '(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>', '', 'g')"
+    body = rf"regexp_replace({body}, '[ \t\n\r\f]+', ' ', 'g')"
+    present = "regexp_matches(html, '(?i)<table\\b[^>]*\\bid\\s*=\\s*[\"'']?" + table_id + "\\b')"
+    return f"CASE WHEN {present} THEN {body} END"
+
+
+_SQL_PAGE_ROWS = f"""
+pages AS (SELECT DISTINCT page_id, case_number, fetched_at, fetch_status, html FROM case_pages),
+sections AS (
+    SELECT page_id, case_number, fetched_at, fetch_status,
+           {_sql_section(schema.SUMMARY_TABLE_ID)} AS summary_body,
+           {_sql_section(schema.PARTY_TABLE_ID)} AS party_body
+    FROM pages),
+summary_lists AS (
+    SELECT page_id, case_number,
+           list_transform(
+               regexp_extract_all(summary_body, '(?is)<tr\\b[^>]*>(.*?)</tr\\s*>', 1),
+               lambda r: {_sql_strip("array_to_string(list_transform(regexp_extract_all(r, '(?is)<t[dh]\\b[^>]*>(.*?)</t[dh]\\s*>', 1), lambda c: " + _sql_cell_text("c", False) + "), ' ')")}
+           ) AS texts
+    FROM sections WHERE summary_body IS NOT NULL),
+summary_rows AS (
+    SELECT page_id, case_number, CAST(unnest(range(len(texts))) AS INTEGER) AS pos, unnest(texts) AS text
+    FROM summary_lists),
+summary_fields AS (
+    SELECT page_id, case_number, pos, text, string_split(upper(text), ':') AS parts FROM summary_rows),
+fields AS (
+    SELECT page_id, case_number, pos,
+           CASE WHEN len(parts) = 2 THEN {_sql_strip("parts[1]")} END AS label,
+           CASE WHEN len(parts) = 2 THEN {_sql_strip("parts[2]")} END AS value,
+           len(parts) = 2 AS ok
+    FROM summary_fields),
+party_lists AS (
+    SELECT page_id, case_number,
+           list_transform(
+               regexp_extract_all(party_body, '(?is)<tr\\b[^>]*>(.*?)</tr\\s*>', 1),
+               lambda r: list_transform(regexp_extract_all(r, '(?is)<t[dh]\\b[^>]*>(.*?)</t[dh]\\s*>', 1), lambda c: {_sql_cell_text("c", True)})
+           ) AS party_cells
+    FROM sections WHERE party_body IS NOT NULL),
+party_rows AS (
+    SELECT page_id, case_number, CAST(unnest(range(len(party_cells))) AS INTEGER) AS pos,
+           unnest(party_cells) AS cells
+    FROM party_lists),
+parties AS (
+    SELECT page_id, case_number, pos, cells[1] AS name, cells[2] AS address, cells[3] AS role,
+           cells[4] AS attorney, CAST(len(cells) AS INTEGER) AS n_cells
+    FROM party_rows)
+"""
+
+
+def _sql_last_value(label: str) -> str:
+    return (
+        f"nullif(max_by(value, pos) FILTER (WHERE ok AND label = '{label}'), '')"
+    )
+
+
+SUMMARY_ROWS_SQL = f"WITH {_SQL_PAGE_ROWS} SELECT page_id, case_number, pos, text FROM summary_rows"
+
+PARTY_ROWS_SQL = (
+    f"WITH {_SQL_PAGE_ROWS} SELECT page_id, case_number, pos, name, address, role, attorney, n_cells "
+    "FROM parties"
+)
+
+PARSE_SUMMARY_FIELDS_SQL = (
+    f"WITH {_SQL_PAGE_ROWS} SELECT page_id, case_number, pos, label, value, ok FROM fields"
+)
+
+_SQL_PIVOT = (
+    "pivoted AS (SELECT page_id, any_value(case_number) AS request_case_number, "
+    + ", ".join(f"{_sql_last_value(label)} AS {name}" for label, name in schema.SUMMARY_LABELS.items())
+    + " FROM fields GROUP BY page_id)"
+)
+
+PIVOT_SUMMARY_SQL = f"WITH {_SQL_PAGE_ROWS}, {_SQL_PIVOT} SELECT * FROM pivoted"
+
+_SQL_FILED = (
+    r"coalesce("
+    r"CASE WHEN regexp_full_match(filed_date_text, '\d{1,2}/\d{1,2}/\d{4}') "
+    r"THEN CAST(try_strptime(filed_date_text, '%m/%d/%Y') AS DATE) END, "
+    r"CASE WHEN regexp_full_match(filed_date_text, '\d{4}-\d{2}-\d{2}([ T].*)?') "
+    r"THEN CAST(try_strptime(left(filed_date_text, 10), '%Y-%m-%d') AS DATE) END)"
+)
+
+PARSE_FILED_DATE_SQL = f"""
+WITH {_SQL_PAGE_ROWS}, {_SQL_PIVOT}
+SELECT page_id, filed_date_text, {_SQL_FILED} AS filed_date,
+       CASE WHEN filed_date_text IS NULL OR filed_date_text = '' THEN 'blank'
+            WHEN {_SQL_FILED} IS NOT NULL THEN 'ok' ELSE 'bad' END AS state
+FROM pivoted
+"""
+
+_SQL_ACCEPTED = f"""
+party_pages AS (SELECT DISTINCT page_id FROM sections WHERE party_body IS NOT NULL),
+first_d AS (SELECT page_id, min(pos) AS first_pos FROM parties WHERE contains(role, 'D') GROUP BY page_id),
+accepted AS (
+    SELECT p.*, CASE WHEN role = '{schema.PLAINTIFF_ROLE}' THEN 'plaintiff' END AS plaintiff_side,
+           CASE WHEN role = '{schema.DEFENDANT_ROLE}' OR pos = first_pos THEN 'defendant' END AS defendant_side
+    FROM parties p LEFT JOIN first_d USING (page_id)),
+chosen AS (
+    SELECT page_id,
+           max(pos) FILTER (WHERE plaintiff_side IS NOT NULL) AS p_pos,
+           max(pos) FILTER (WHERE defendant_side IS NOT NULL) AS d_pos,
+           max(pos) FILTER (WHERE plaintiff_side IS NOT NULL AND n_cells >= 4) AS p_att_pos,
+           max(pos) FILTER (WHERE defendant_side IS NOT NULL AND n_cells >= 4) AS d_att_pos
+    FROM accepted GROUP BY page_id)
+"""
+
+
+def _sql_primary(prefix: str, pos: str, att_pos: str) -> str:
+    def pick(col: str, at: str) -> str:
+        return f"nullif((SELECT {col} FROM parties x WHERE x.page_id = pp.page_id AND x.pos = c.{at}), '')"
+
+    return (
+        f"{pick('name', pos)} AS {prefix}_name, {pick('address', pos)} AS {prefix}_address, "
+        f"{pick('attorney', att_pos)} AS {prefix}_attorney"
+    )
+
+
+PRIMARY_PLAINTIFF_SQL = f"""
+WITH {_SQL_PAGE_ROWS}, {_SQL_ACCEPTED}
+SELECT pp.page_id, {_sql_primary("plaintiff", "p_pos", "p_att_pos")}
+FROM party_pages pp LEFT JOIN chosen c USING (page_id)
+"""
+
+PRIMARY_DEFENDANT_SQL = f"""
+WITH {_SQL_PAGE_ROWS}, {_SQL_ACCEPTED}
+SELECT pp.page_id, {_sql_primary("defendant", "d_pos", "d_att_pos")}
+FROM party_pages pp LEFT JOIN chosen c USING (page_id)
+"""
+
+CLASSIFY_PARTIES_SQL = f"""
+WITH {_SQL_PAGE_ROWS}, {_SQL_ACCEPTED}
+SELECT a.page_id, a.pos, a.role,
+       CASE WHEN a.role = '{schema.PLAINTIFF_ROLE}' THEN 'plaintiff'
+            WHEN contains(a.role, '{schema.DEFENDANT_MARK}') THEN 'defendant' END AS side,
+       coalesce((a.role = '{schema.PLAINTIFF_ROLE}' AND a.pos = c.p_pos)
+                OR (a.role <> '{schema.PLAINTIFF_ROLE}' AND contains(a.role, '{schema.DEFENDANT_MARK}')
+                    AND a.pos = c.d_pos), false) AS is_primary
+FROM accepted a LEFT JOIN chosen c USING (page_id)
+WHERE a.n_cells >= 3
+"""

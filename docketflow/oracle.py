@@ -4,11 +4,11 @@ Each statement reads the input tables as views named after them
 (``listing_pages``, ``case_pages``, ``case_store``, ``run_requests``,
 ``case_classes``).  The statements live beside the operators they describe;
 this module only gathers them by job name.  Tests run both on small folders
-and compare the rows.  Jobs that parse case pages, write files, stream, or
-estimate (the ``approx_`` jobs) have no entry.
+and compare the rows.  Jobs that assemble records over listings and pages,
+write files, stream, or estimate (the ``approx_`` jobs) have no entry.
 """
 
-from docketflow.operators import listing, ranges, store
+from docketflow.operators import case_pages, listing, ranges, store
 from docketflow.plans import reports
 
 ORACLE_SQL: dict[str, str] = {
@@ -36,6 +36,14 @@ ORACLE_SQL: dict[str, str] = {
     "latest_listing_capture": listing.LATEST_LISTING_CAPTURE_SQL,
     "filings_per_window": listing.FILINGS_PER_WINDOW_SQL,
     "filter_classification": listing.FILTER_CLASSIFICATION_SQL,
+    "summary_rows": case_pages.SUMMARY_ROWS_SQL,
+    "party_rows": case_pages.PARTY_ROWS_SQL,
+    "parse_summary_fields": case_pages.PARSE_SUMMARY_FIELDS_SQL,
+    "pivot_summary": case_pages.PIVOT_SUMMARY_SQL,
+    "parse_filed_date": case_pages.PARSE_FILED_DATE_SQL,
+    "primary_plaintiff": case_pages.PRIMARY_PLAINTIFF_SQL,
+    "primary_defendant": case_pages.PRIMARY_DEFENDANT_SQL,
+    "classify_parties": case_pages.CLASSIFY_PARTIES_SQL,
 }
 
 # Jobs whose result is fixed only on some columns when rows tie; compare these.
