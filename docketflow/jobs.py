@@ -392,6 +392,16 @@ def landlord_filing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.landlord_filing_counts(_store(spark, tables_dir))
 
 
+def representation_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored cases per court and filing year with attorney counts and shares."""
+    return store.representation_rates(_store(spark, tables_dir))
+
+
+def judge_caseload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored cases per judge and filing year, decided and still open."""
+    return store.judge_caseload(_store(spark, tables_dir))
+
+
 def approx_days_to_disposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quartiles of days from filing to disposition per court."""
     return store.approx_days_to_disposition(_store(spark, tables_dir))

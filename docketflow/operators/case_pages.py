@@ -281,7 +281,7 @@ def _sql_section(table_id: str) -> str:
     return f"CASE WHEN {present} THEN {body} END"
 
 
-_SQL_PAGE_ROWS = f"""
+SQL_PAGE_ROWS = f"""
 pages AS (SELECT DISTINCT page_id, case_number, fetched_at, fetch_status, html FROM case_pages),
 sections AS (
     SELECT page_id, case_number, fetched_at, fetch_status,
@@ -330,26 +330,26 @@ def _sql_last_value(label: str) -> str:
     )
 
 
-SUMMARY_ROWS_SQL = f"WITH {_SQL_PAGE_ROWS} SELECT page_id, case_number, pos, text FROM summary_rows"
+SUMMARY_ROWS_SQL = f"WITH {SQL_PAGE_ROWS} SELECT page_id, case_number, pos, text FROM summary_rows"
 
 PARTY_ROWS_SQL = (
-    f"WITH {_SQL_PAGE_ROWS} SELECT page_id, case_number, pos, name, address, role, attorney, n_cells "
+    f"WITH {SQL_PAGE_ROWS} SELECT page_id, case_number, pos, name, address, role, attorney, n_cells "
     "FROM parties"
 )
 
 PARSE_SUMMARY_FIELDS_SQL = (
-    f"WITH {_SQL_PAGE_ROWS} SELECT page_id, case_number, pos, label, value, ok FROM fields"
+    f"WITH {SQL_PAGE_ROWS} SELECT page_id, case_number, pos, label, value, ok FROM fields"
 )
 
-_SQL_PIVOT = (
+SQL_PIVOT = (
     "pivoted AS (SELECT page_id, any_value(case_number) AS request_case_number, "
     + ", ".join(f"{_sql_last_value(label)} AS {name}" for label, name in schema.SUMMARY_LABELS.items())
     + " FROM fields GROUP BY page_id)"
 )
 
-PIVOT_SUMMARY_SQL = f"WITH {_SQL_PAGE_ROWS}, {_SQL_PIVOT} SELECT * FROM pivoted"
+PIVOT_SUMMARY_SQL = f"WITH {SQL_PAGE_ROWS}, {SQL_PIVOT} SELECT * FROM pivoted"
 
-_SQL_FILED = (
+SQL_FILED = (
     r"coalesce("
     r"CASE WHEN regexp_full_match(filed_date_text, '\d{1,2}/\d{1,2}/\d{4}') "
     r"THEN CAST(try_strptime(filed_date_text, '%m/%d/%Y') AS DATE) END, "
@@ -358,14 +358,14 @@ _SQL_FILED = (
 )
 
 PARSE_FILED_DATE_SQL = f"""
-WITH {_SQL_PAGE_ROWS}, {_SQL_PIVOT}
-SELECT page_id, filed_date_text, {_SQL_FILED} AS filed_date,
+WITH {SQL_PAGE_ROWS}, {SQL_PIVOT}
+SELECT page_id, filed_date_text, {SQL_FILED} AS filed_date,
        CASE WHEN filed_date_text IS NULL OR filed_date_text = '' THEN 'blank'
-            WHEN {_SQL_FILED} IS NOT NULL THEN 'ok' ELSE 'bad' END AS state
+            WHEN {SQL_FILED} IS NOT NULL THEN 'ok' ELSE 'bad' END AS state
 FROM pivoted
 """
 
-_SQL_ACCEPTED = f"""
+SQL_ACCEPTED = f"""
 party_pages AS (SELECT DISTINCT page_id FROM sections WHERE party_body IS NOT NULL),
 first_d AS (SELECT page_id, min(pos) AS first_pos FROM parties WHERE contains(role, 'D') GROUP BY page_id),
 accepted AS (
@@ -393,19 +393,19 @@ def _sql_primary(prefix: str, pos: str, att_pos: str) -> str:
 
 
 PRIMARY_PLAINTIFF_SQL = f"""
-WITH {_SQL_PAGE_ROWS}, {_SQL_ACCEPTED}
+WITH {SQL_PAGE_ROWS}, {SQL_ACCEPTED}
 SELECT pp.page_id, {_sql_primary("plaintiff", "p_pos", "p_att_pos")}
 FROM party_pages pp LEFT JOIN chosen c USING (page_id)
 """
 
 PRIMARY_DEFENDANT_SQL = f"""
-WITH {_SQL_PAGE_ROWS}, {_SQL_ACCEPTED}
+WITH {SQL_PAGE_ROWS}, {SQL_ACCEPTED}
 SELECT pp.page_id, {_sql_primary("defendant", "d_pos", "d_att_pos")}
 FROM party_pages pp LEFT JOIN chosen c USING (page_id)
 """
 
 CLASSIFY_PARTIES_SQL = f"""
-WITH {_SQL_PAGE_ROWS}, {_SQL_ACCEPTED}
+WITH {SQL_PAGE_ROWS}, {SQL_ACCEPTED}
 SELECT a.page_id, a.pos, a.role,
        CASE WHEN a.role = '{schema.PLAINTIFF_ROLE}' THEN 'plaintiff'
             WHEN contains(a.role, '{schema.DEFENDANT_MARK}') THEN 'defendant' END AS side,

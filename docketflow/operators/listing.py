@@ -150,23 +150,23 @@ def late_listed_cases(listing_pages: DataFrame) -> DataFrame:
 # number is the first cell's text with tags removed, entities decoded and
 # whitespace stripped.  Tests compare the Spark jobs with them.
 
-_SQL_LISTING_ROWS = r"""
-sections AS (
+SQL_LISTING_ROWS = r"""
+listing_sections AS (
     SELECT page_id, court_code, class_code, window_start, window_end, fetched_at,
            regexp_replace(
                regexp_extract(html, '(?is)<table\b[^>]*\bid\s*=\s*["'']?munciv_classlist_table\b["'']?[^>]*>(.*?)(?:</table\s*>|$)', 1),
                '(?is)<thead\b.*?(?:</thead\s*>|$)', '', 'g') AS body,
            regexp_matches(html, '(?i)<table\b[^>]*\bid\s*=\s*["'']?munciv_classlist_table\b') AS has_table
     FROM listing_pages),
-row_lists AS (
+listing_row_lists AS (
     SELECT *, regexp_extract_all(body, '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1) AS trs
-    FROM sections WHERE has_table),
-rows AS (
+    FROM listing_sections WHERE has_table),
+listing_rows AS (
     SELECT page_id, court_code, class_code, window_start, window_end, fetched_at,
            unnest(range(len(trs))) AS row_pos, unnest(trs) AS tr
-    FROM row_lists),
-cells AS (
-    SELECT * EXCLUDE (tr), regexp_extract_all(tr, '(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>', 1) AS tds FROM rows),
+    FROM listing_row_lists),
+listing_cells AS (
+    SELECT * EXCLUDE (tr), regexp_extract_all(tr, '(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>', 1) AS tds FROM listing_rows),
 listed AS (
     SELECT page_id, court_code, class_code, window_start, window_end, fetched_at,
            CAST(row_pos AS INTEGER) AS row_pos,
@@ -177,20 +177,20 @@ listed AS (
                '^[\s\x{A0}\x{1C}-\x{1F}\x{85}\x{2000}-\x{200A}\x{3000}]+|[\s\x{A0}\x{1C}-\x{1F}\x{85}\x{2000}-\x{200A}\x{3000}]+$',
                '', 'g'), '') AS case_number,
            coalesce(regexp_matches(tds[5], '(?i)<form\b'), false) AS linked
-    FROM cells)
+    FROM listing_cells)
 """
 
 LISTING_CASE_NUMBERS_SQL = (
-    f"WITH {_SQL_LISTING_ROWS} SELECT page_id, court_code, class_code, window_start, window_end, "
+    f"WITH {SQL_LISTING_ROWS} SELECT page_id, court_code, class_code, window_start, window_end, "
     "fetched_at, row_pos, case_number FROM listed"
 )
 
 LISTING_SUMMARY_LINKS_SQL = (
-    f"WITH {_SQL_LISTING_ROWS} SELECT page_id, court_code, class_code, window_start, window_end, "
+    f"WITH {SQL_LISTING_ROWS} SELECT page_id, court_code, class_code, window_start, window_end, "
     "fetched_at, row_pos, case_number FROM listed WHERE linked"
 )
 
-_SQL_LATEST_PAGES = """
+SQL_LATEST_PAGES = """
 latest_pages AS (
     SELECT page_id, court_code, class_code, window_start, window_end, fetched_at FROM listing_pages
     QUALIFY row_number() OVER (
@@ -199,14 +199,14 @@ latest_pages AS (
 """
 
 LATEST_LISTING_CAPTURE_SQL = f"""
-WITH {_SQL_LISTING_ROWS}, {_SQL_LATEST_PAGES}
+WITH {SQL_LISTING_ROWS}, {SQL_LATEST_PAGES}
 SELECT court_code, class_code, window_start, window_end, page_id, fetched_at,
        CAST((SELECT count(*) FROM listed l WHERE l.page_id = p.page_id) AS INTEGER) AS listed
 FROM latest_pages p
 """
 
 FILINGS_PER_WINDOW_SQL = f"""
-WITH {_SQL_LISTING_ROWS}, {_SQL_LATEST_PAGES}
+WITH {SQL_LISTING_ROWS}, {SQL_LATEST_PAGES}
 SELECT court_code, window_start, window_end,
        count(DISTINCT l.case_number) AS listed,
        count(DISTINCT l.case_number) FILTER (WHERE l.linked) AS linked

@@ -183,6 +183,40 @@ def landlord_filing_counts(cases: DataFrame) -> DataFrame:
     )
 
 
+def representation_rates(cases: DataFrame) -> DataFrame:
+    """Cases per court and filing year, and how many have an attorney on each side.
+
+    One row per case (``dedupe_store``); an attorney counts when the value is
+    present and not blank.  The shares are of all cases of the group.
+    """
+    latest = dedupe_store(cases)
+
+    def represented(col: str):
+        return F.count(F.when(F.col(col).isNotNull() & ~is_blank(F.col(col)), F.col("case_number")))
+
+    counts = latest.groupBy("court", F.year("filed_date").cast("int").alias("filing_year")).agg(
+        F.count("case_number").alias("cases"),
+        represented("plaintiff_attorney").alias("plaintiff_represented"),
+        represented("defendant_attorney").alias("defendant_represented"),
+    )
+    return counts.select(
+        "*",
+        (F.col("plaintiff_represented") / F.col("cases")).alias("plaintiff_share"),
+        (F.col("defendant_represented") / F.col("cases")).alias("defendant_share"),
+    )
+
+
+def judge_caseload(cases: DataFrame) -> DataFrame:
+    """Cases per judge and filing year, split into decided and still open (one row per case)."""
+    latest = dedupe_store(cases)
+    decided = F.col("disposition").isNotNull()
+    return latest.groupBy("judge", F.year("filed_date").cast("int").alias("filing_year")).agg(
+        F.count("case_number").alias("cases"),
+        F.count(F.when(decided, F.col("case_number"))).alias("decided"),
+        F.count(F.when(~decided, F.col("case_number"))).alias("still_open"),
+    )
+
+
 def approx_days_to_disposition(cases: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles of days from filing to disposition per court (rank error 1/accuracy)."""
     decided = with_split_disposition(dedupe_store(cases)).where(
@@ -331,3 +365,24 @@ SELECT plaintiff_name, CAST(year(filed_date) AS INTEGER) AS filing_year,
        count(DISTINCT case_number) FILTER (WHERE disposition IS NULL) AS still_open
 FROM latest GROUP BY ALL
 """
+
+REPRESENTATION_RATES_SQL = f"""
+WITH {_SQL_TYPED_STORE}, {_SQL_LATEST_ROWS},
+counts AS (
+    SELECT court, CAST(year(filed_date) AS INTEGER) AS filing_year, count(*) AS cases,
+           count(*) FILTER (WHERE plaintiff_attorney IS NOT NULL AND NOT {_sql_blank("plaintiff_attorney")})
+               AS plaintiff_represented,
+           count(*) FILTER (WHERE defendant_attorney IS NOT NULL AND NOT {_sql_blank("defendant_attorney")})
+               AS defendant_represented
+    FROM latest GROUP BY ALL)
+SELECT *, plaintiff_represented / cases AS plaintiff_share, defendant_represented / cases AS defendant_share
+FROM counts
+"""
+
+JUDGE_CASELOAD_SQL = f"""
+WITH {_SQL_TYPED_STORE}, {_SQL_LATEST_ROWS}
+SELECT judge, CAST(year(filed_date) AS INTEGER) AS filing_year, count(*) AS cases,
+       count(*) FILTER (WHERE disposition IS NOT NULL) AS decided,
+       count(*) FILTER (WHERE disposition IS NULL) AS still_open
+FROM latest GROUP BY ALL
+"""

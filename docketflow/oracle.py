@@ -4,12 +4,13 @@ Each statement reads the input tables as views named after them
 (``listing_pages``, ``case_pages``, ``case_store``, ``run_requests``,
 ``case_classes``).  The statements live beside the operators they describe;
 this module only gathers them by job name.  Tests run both on small folders
-and compare the rows.  Jobs that assemble records over listings and pages,
-write files, stream, or estimate (the ``approx_`` jobs) have no entry.
+and compare the rows.  Jobs run with their default range (the whole captured
+history).  Jobs that write files, stream, or estimate (the ``approx_`` jobs)
+have no entry.
 """
 
 from docketflow.operators import case_pages, listing, ranges, store
-from docketflow.plans import reports
+from docketflow.plans import backfill, reports
 
 ORACLE_SQL: dict[str, str] = {
     "read_case_store": store.READ_CASE_STORE_SQL,
@@ -23,6 +24,8 @@ ORACLE_SQL: dict[str, str] = {
     "assign_windows": store.ASSIGN_WINDOWS_SQL,
     "disposition_outcomes": store.DISPOSITION_OUTCOMES_SQL,
     "landlord_filing_counts": store.LANDLORD_FILING_COUNTS_SQL,
+    "representation_rates": store.REPRESENTATION_RATES_SQL,
+    "judge_caseload": store.JUDGE_CASELOAD_SQL,
     "parse_compact_date": ranges.PARSE_COMPACT_DATE_SQL,
     "resolve_range": ranges.RESOLVE_RANGE_SQL,
     "validate_range": ranges.VALIDATE_RANGE_SQL,
@@ -44,6 +47,10 @@ ORACLE_SQL: dict[str, str] = {
     "primary_plaintiff": case_pages.PRIMARY_PLAINTIFF_SQL,
     "primary_defendant": case_pages.PRIMARY_DEFENDANT_SQL,
     "classify_parties": case_pages.CLASSIFY_PARTIES_SQL,
+    "parse_case_pages": backfill.PARSE_CASE_PAGES_SQL,
+    "backfill_cases": backfill.BACKFILL_CASES_SQL,
+    "backfill_issues": backfill.BACKFILL_ISSUES_SQL,
+    "open_cases_with_parties": backfill.OPEN_CASES_WITH_PARTIES_SQL,
 }
 
 # Jobs whose result is fixed only on some columns when rows tie; compare these.

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from docketflow import schema
 from docketflow.operators import case_pages as cp
 from docketflow.operators.captures import latest_capture
-from docketflow.operators.listing import linked_cases
+from docketflow.operators.case_pages import SQL_ACCEPTED, SQL_FILED, SQL_PAGE_ROWS, SQL_PIVOT
+from docketflow.operators.listing import SQL_LISTING_ROWS, linked_cases
 from docketflow.operators.ranges import check_range
 
 
@@ -117,3 +118,103 @@ def backfill(
     """``(cases, issues)`` for a date range.  Both come from one outcome plan."""
     outcomes = backfill_outcomes(listing_pages, case_pages, start, end, as_of, class_code)
     return cases_of(outcomes), issues_of(outcomes)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements that state what the page records and the backfill return
+# over the whole captured history of the eviction class: the range runs from
+# the first to the last searched date, and the run date is the day of the
+# newest capture.  They reuse the listing and page statements of the
+# operators.  Tests compare the Spark jobs with them.
+
+_SQL_RECORDS = f"""
+{SQL_PAGE_ROWS}, {SQL_PIVOT}, {SQL_ACCEPTED},
+dates AS (
+    SELECT min(window_start) AS range_start, max(window_end) AS range_end,
+           greatest(max(window_end), CAST(max(timezone('UTC', fetched_at)) AS DATE),
+                    (SELECT CAST(max(timezone('UTC', fetched_at)) AS DATE) FROM case_pages)) AS as_of
+    FROM listing_pages WHERE class_code = '{schema.EVICTION_CLASS}'),
+primaries AS (
+    SELECT c.page_id,
+           nullif(pn.name, '') AS plaintiff_name, nullif(pn.address, '') AS plaintiff_address,
+           nullif(pa.attorney, '') AS plaintiff_attorney,
+           nullif(dn.name, '') AS defendant_name, nullif(dn.address, '') AS defendant_address,
+           nullif(da.attorney, '') AS defendant_attorney
+    FROM chosen c
+    LEFT JOIN parties pn ON pn.page_id = c.page_id AND pn.pos = c.p_pos
+    LEFT JOIN parties pa ON pa.page_id = c.page_id AND pa.pos = c.p_att_pos
+    LEFT JOIN parties dn ON dn.page_id = c.page_id AND dn.pos = c.d_pos
+    LEFT JOIN parties da ON da.page_id = c.page_id AND da.pos = c.d_att_pos),
+filed AS (SELECT page_id, {SQL_FILED} AS page_filed_date FROM pivoted),
+judged AS (
+    SELECT s.page_id, s.case_number AS request_case_number, s.fetched_at,
+           CASE WHEN s.fetch_status IS NULL OR s.fetch_status <> 'ok' THEN 'timeout'
+                WHEN EXISTS (SELECT 1 FROM fields f WHERE f.page_id = s.page_id AND NOT f.ok)
+                    THEN 'bad_summary_row'
+                WHEN EXISTS (SELECT 1 FROM parties x WHERE x.page_id = s.page_id AND x.n_cells < 3)
+                    THEN 'short_party_row'
+                WHEN s.summary_body IS NULL OR pv.case_number IS NULL THEN 'no_case_number'
+                WHEN pv.filed_date_text IS NOT NULL AND fd.page_filed_date IS NULL THEN 'bad_filed_date'
+           END AS reason,
+           fd.page_filed_date, pv.case_number, pv.court, pv.case_caption, pv.judge, pv.case_type,
+           pv.amount, pv.disposition, pr.plaintiff_name, pr.plaintiff_address, pr.defendant_attorney,
+           pr.defendant_name, pr.defendant_address, pr.plaintiff_attorney
+    FROM sections s
+    LEFT JOIN pivoted pv USING (page_id)
+    LEFT JOIN filed fd USING (page_id)
+    LEFT JOIN primaries pr USING (page_id)),
+records AS (
+    SELECT page_id, request_case_number, fetched_at, reason, page_filed_date,
+           {", ".join(
+               f"CASE WHEN reason IS NULL THEN "
+               + ("(SELECT as_of FROM dates)" if c == "last_updated" else "page_filed_date" if c == "filed_date" else c)
+               + f" END AS {c}"
+               for c in schema.CASE_COLUMNS)}
+    FROM judged)
+"""
+
+PARSE_CASE_PAGES_SQL = (
+    f"WITH {_SQL_RECORDS} SELECT page_id, request_case_number, fetched_at, reason, "
+    + ", ".join(schema.CASE_COLUMNS)
+    + " FROM records"
+)
+
+_SQL_OUTCOMES = f"""
+{SQL_LISTING_ROWS}, {_SQL_RECORDS},
+latest_windows AS (
+    SELECT page_id FROM listing_pages
+    WHERE class_code = '{schema.EVICTION_CLASS}'
+      AND window_start <= (SELECT range_end FROM dates) AND window_end >= (SELECT range_start FROM dates)
+    QUALIFY row_number() OVER (
+        PARTITION BY court_code, class_code, window_start, window_end
+        ORDER BY fetched_at DESC, page_id DESC) = 1),
+listed_cases AS (
+    SELECT DISTINCT case_number AS listed_case
+    FROM listed JOIN latest_windows USING (page_id)
+    WHERE linked AND case_number IS NOT NULL),
+newest AS (
+    SELECT * FROM records
+    QUALIFY row_number() OVER (PARTITION BY request_case_number ORDER BY fetched_at DESC, page_id DESC) = 1),
+outcomes AS (
+    SELECT l.listed_case, CASE WHEN n.page_id IS NULL THEN 'page_missing' ELSE n.reason END AS outcome,
+           n.*
+    FROM listed_cases l LEFT JOIN newest n ON n.request_case_number = l.listed_case
+    WHERE n.page_filed_date IS NULL
+       OR n.page_filed_date BETWEEN (SELECT range_start FROM dates) AND (SELECT range_end FROM dates))
+"""
+
+BACKFILL_CASES_SQL = (
+    f"WITH {_SQL_OUTCOMES} SELECT " + ", ".join(schema.CASE_COLUMNS) + " FROM outcomes WHERE outcome IS NULL"
+)
+
+BACKFILL_ISSUES_SQL = (
+    f"WITH {_SQL_OUTCOMES} SELECT listed_case AS case_id, outcome AS reason FROM outcomes WHERE outcome IS NOT NULL"
+)
+
+OPEN_CASES_WITH_PARTIES_SQL = f"""
+WITH {_SQL_OUTCOMES}
+SELECT case_number, filed_date, plaintiff_name, plaintiff_attorney, defendant_name, defendant_address,
+       defendant_attorney
+FROM outcomes WHERE outcome IS NULL AND disposition IS NULL
+"""

@@ -20,7 +20,7 @@ TABLES = ["listing_pages", "case_pages", "case_store", "run_requests", "case_cla
 
 # Jobs built on the row a tie may pick; on folders with tied store rows only
 # the picked row's own fixed columns are compared (see TIE_FREE_COLUMNS).
-TIE_DEPENDENT = {"disposition_outcomes", "landlord_filing_counts"}
+TIE_DEPENDENT = {"disposition_outcomes", "landlord_filing_counts", "representation_rates", "judge_caseload"}
 
 
 def _norm(v):
