@@ -93,16 +93,21 @@ def update_store(
 
 
 def listed_outcomes(listing_pages: DataFrame, case_pages: DataFrame, class_code: str) -> DataFrame:
-    """Every linked listing window of a class with its case's newest-page outcome.
+    """Every linked case of a class with its newest-page outcome and the windows listing it.
 
-    Compact: (window_start, window_end, listed_case, reason, page_filed_date).
-    Any backfill range's counts are a filter and a distinct count over it.
+    One compact row per listed case: ``listed_case``, ``reason``,
+    ``page_filed_date`` and ``windows`` (the distinct search windows of the
+    newest listing captures that link it; a handful at most, since windows
+    do not overlap).  Any backfill range's counts are then one filter and one
+    aggregate over it, with no further shuffle of case rows.
     """
     from docketflow.operators.listing import linked_cases
     from docketflow.plans.backfill import newest_page_records
 
-    listed = linked_cases(listing_pages, class_code).select(
-        "window_start", "window_end", F.col("case_number").alias("listed_case")
+    listed = (
+        linked_cases(listing_pages, class_code)
+        .groupBy(F.col("case_number").alias("listed_case"))
+        .agg(F.collect_set(F.struct("window_start", "window_end")).alias("windows"))
     )
     pages = newest_page_records(case_pages, None).select(
         F.col("request_case_number").alias("listed_case"),
@@ -112,23 +117,22 @@ def listed_outcomes(listing_pages: DataFrame, case_pages: DataFrame, class_code:
     )
     joined = listed.join(pages, "listed_case", "left")
     reason = F.when(F.col("page_id").isNull(), F.lit("page_missing")).otherwise(F.col("reason"))
-    return joined.select(
-        "window_start", "window_end", "listed_case", reason.alias("reason"), "page_filed_date"
-    )
+    return joined.select("listed_case", "windows", reason.alias("reason"), "page_filed_date")
 
 
 def range_counts(outcomes: DataFrame, start: dt.date, end: dt.date) -> tuple[int, int, dt.date | None]:
     """(records, issues, latest record filing date) of a backfill over [start, end]."""
+    overlaps = F.exists(
+        "windows", lambda w: (w["window_start"] <= F.lit(end)) & (w["window_end"] >= F.lit(start))
+    )
     in_range = outcomes.where(
-        (F.col("window_start") <= F.lit(end))
-        & (F.col("window_end") >= F.lit(start))
+        overlaps
         & (
             F.col("page_filed_date").isNull()
             | F.col("page_filed_date").between(F.lit(start), F.lit(end))
         )
     )
-    per_case = in_range.select("listed_case", "reason", "page_filed_date").distinct()
-    row = per_case.agg(
+    row = in_range.agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("records"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("issues"),
         F.max(F.when(F.col("reason").isNull(), F.col("page_filed_date"))).alias("latest"),
@@ -149,12 +153,13 @@ def replay_runs(
     A run without ``skip_existing`` appends exactly the records of its range,
     so the store after each run is known from two numbers: its row count and
     its high-water mark.  Pages are parsed once into a checkpointed outcome
-    table; each run is then one small aggregate over it.  The request list is
-    the small control table of runs, not data.
+    table (one compact row per listed case), kept in memory while the runs
+    last; each run is then one aggregate over it.  The request list is the
+    small control table of runs, not data.
     """
     from docketflow.operators.ranges import parse_compact
 
-    outcomes = listed_outcomes(listing_pages, case_pages, class_code).checkpoint()
+    outcomes = listed_outcomes(listing_pages, case_pages, class_code).checkpoint().cache()
     summary = store.agg(F.count("*").alias("n"), F.max("filed_date").alias("hw")).first()
     store_rows, high_water = summary["n"], summary["hw"]
     report = []
@@ -179,6 +184,7 @@ def replay_runs(
                 if latest is not None and (high_water is None or latest > high_water):
                     high_water = latest
         report.append((req["request_id"], status, added, issues, store_rows))
+    outcomes.unpersist()
     return spark.createDataFrame(
         report, "request_id bigint, status string, rows_added bigint, issues bigint, store_rows bigint"
     )
