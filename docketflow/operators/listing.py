@@ -219,3 +219,21 @@ FILTER_CLASSIFICATION_SQL = """
 SELECT page_id, court_code, class_code, window_start, window_end, fetched_at
 FROM listing_pages WHERE class_code = 'G'
 """
+
+LATE_LISTED_CASES_SQL = f"""
+WITH {SQL_LISTING_ROWS},
+captures AS (
+    SELECT court_code, class_code, window_start, window_end, page_id, fetched_at,
+           row_number() OVER (PARTITION BY court_code, class_code, window_start, window_end
+                              ORDER BY fetched_at, page_id) AS capture_no,
+           count(*) OVER (PARTITION BY court_code, class_code, window_start, window_end) AS captures
+    FROM listing_pages),
+seen AS (
+    SELECT c.court_code, c.class_code, c.window_start, l.case_number, c.capture_no, c.fetched_at, c.page_id
+    FROM captures c JOIN listed l USING (page_id)
+    WHERE c.captures > 1 AND l.case_number IS NOT NULL)
+SELECT court_code, class_code, window_start, case_number, arg_min(fetched_at, (fetched_at, page_id)) AS first_seen
+FROM seen
+GROUP BY court_code, class_code, window_start, case_number
+HAVING min(capture_no) > 1
+"""

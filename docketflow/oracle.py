@@ -39,6 +39,9 @@ ORACLE_SQL: dict[str, str] = {
     "latest_listing_capture": listing.LATEST_LISTING_CAPTURE_SQL,
     "filings_per_window": listing.FILINGS_PER_WINDOW_SQL,
     "filter_classification": listing.FILTER_CLASSIFICATION_SQL,
+    "late_listed_cases": listing.LATE_LISTED_CASES_SQL,
+    "attach_case_pages": reports.ATTACH_CASE_PAGES_SQL,
+    "retry_candidates": reports.RETRY_CANDIDATES_SQL,
     "summary_rows": case_pages.SUMMARY_ROWS_SQL,
     "party_rows": case_pages.PARTY_ROWS_SQL,
     "parse_summary_fields": case_pages.PARSE_SUMMARY_FIELDS_SQL,

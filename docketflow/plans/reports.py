@@ -243,3 +243,34 @@ SELECT case_number, page_id, fetched_at, fetch_status
 FROM (SELECT DISTINCT case_number, page_id, fetched_at, fetch_status FROM case_pages)
 QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY fetched_at DESC, page_id DESC) = 1
 """
+
+# DuckDB statements for the capture reports over listings and pages; tests
+# compare the Spark jobs with them.
+_SQL_LATEST_LINKED = f"""
+{listing.SQL_LISTING_ROWS}, {listing.SQL_LATEST_PAGES},
+latest_linked AS (
+    SELECT l.* FROM listed l JOIN latest_pages p USING (page_id) WHERE l.linked),
+newest_case_pages AS ({LATEST_CASE_CAPTURE_SQL})
+"""
+
+ATTACH_CASE_PAGES_SQL = f"""
+WITH {_SQL_LATEST_LINKED}
+SELECT l.page_id AS listing_page_id, l.row_pos, l.case_number, l.class_code, l.window_start, l.window_end,
+       n.page_id AS case_page_id, n.fetch_status
+FROM latest_linked l LEFT JOIN newest_case_pages n ON n.case_number = l.case_number
+"""
+
+RETRY_CANDIDATES_SQL = f"""
+WITH {_SQL_LATEST_LINKED},
+linked_cases AS (
+    SELECT DISTINCT case_number FROM latest_linked
+    WHERE class_code = '{schema.EVICTION_CLASS}' AND case_number IS NOT NULL),
+capture_counts AS (SELECT case_number, count(DISTINCT page_id) AS captures FROM case_pages GROUP BY case_number)
+SELECT c.case_number,
+       CASE WHEN n.page_id IS NULL THEN 'page_missing' ELSE 'timeout' END AS reason,
+       n.fetched_at AS last_fetched_at, coalesce(k.captures, 0) AS captures
+FROM linked_cases c
+LEFT JOIN newest_case_pages n USING (case_number)
+LEFT JOIN capture_counts k USING (case_number)
+WHERE n.page_id IS NULL OR n.fetch_status IS NULL OR n.fetch_status <> 'ok'
+"""
