@@ -309,14 +309,25 @@ def filter_filed_range(spark: SparkSession, tables_dir: str, start=None, end=Non
 def backfill_all_classes(
     spark: SparkSession, tables_dir: str, start=None, end=None, as_of=None
 ) -> DataFrame:
-    """Case records of every case class of the search form."""
+    """Case records of every case class of the search form.
+
+    The outcomes of all classes come from one plan, checkpointed once; the
+    failed cases are written apart as issues, one folder per class
+    (``class_code=<code>``) under this run's folder, and the records are
+    returned.
+    """
     d = _dates(spark, tables_dir, start, end, as_of, class_code=None)
     lp, pages = _pages(spark, tables_dir)
     classes = tables.case_classes(spark, tables_dir).select("class_code")
     listed = bf.listed_cases(lp, d.start, d.end, class_code=None).join(
         classes, "class_code", "left_semi"
     )
-    outcomes = bf.backfill_outcomes(lp, pages, d.start, d.end, d.as_of, None, listed=listed)
+    checkpoint_dir(spark)
+    outcomes = bf.backfill_outcomes(lp, pages, d.start, d.end, d.as_of, None, listed=listed).checkpoint()
+    issues = outcomes.where(F.col("reason").isNotNull()).select(
+        "class_code", F.col("listed_case").alias("case_id"), "reason"
+    )
+    store_csv.write_class_issues(issues, run_dir(spark, "backfill_all_classes"), d.start, d.end)
     return outcomes.where(F.col("reason").isNull()).select("class_code", *schema.CASE_COLUMNS)
 
 

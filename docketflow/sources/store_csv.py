@@ -158,6 +158,15 @@ def write_issues(issues: DataFrame, folder: str, start, end) -> str:
     return out
 
 
+def write_class_issues(issues: DataFrame, folder: str, start, end) -> str:
+    """Write failed case ids of several case classes, one folder per ``class_code``."""
+    out = issues_path(folder, start, end)
+    issues.select("class_code", "case_id", "reason").write.mode("errorifexists").partitionBy(
+        "class_code"
+    ).options(**CSV_WRITE).csv(out)
+    return out
+
+
 def read_issues(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.options(**CSV_READ).schema(schema.ISSUES).csv(location)
 

@@ -56,3 +56,22 @@ def test_invalid_range_fails_before_reading_pages(spark, odd):
         jobs.backfill_cases(spark, odd[0], END, START, AS_OF)
     with pytest.raises(RangeError):
         jobs.backfill_cases(spark, odd[0], START, END, dt.date(2020, 1, 1))
+
+
+def test_all_classes_match_brute_force_per_class(spark, odd):
+    folder, listing, pages = odd
+    classes = [r.class_code for r in tables.case_classes(spark, folder).collect()]
+    ck = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    runs = os.path.join(ck.replace("file:", ""), "docketflow-runs")
+    before = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    got = jobs.backfill_all_classes(spark, folder, START, END, AS_OF).collect()
+    new_runs = [d for d in os.listdir(runs) if d.startswith("backfill_all_classes-") and d not in before]
+    assert len(new_runs) == 1
+    issues_dir = next(
+        os.path.join(runs, new_runs[0], d) for d in os.listdir(os.path.join(runs, new_runs[0]))
+    )
+    written = spark.read.option("header", "true").csv(issues_dir).collect()
+    for code in classes:
+        expected_cases, expected_issues = brute.backfill(listing, pages, START, END, class_code=code)
+        assert {r.case_number for r in got if r.class_code == code} == set(expected_cases), code
+        assert {r.case_id: r.reason for r in written if r.class_code == code} == expected_issues, code
