@@ -54,6 +54,8 @@ ORACLE_SQL: dict[str, str] = {
     "backfill_cases": backfill.BACKFILL_CASES_SQL,
     "backfill_issues": backfill.BACKFILL_ISSUES_SQL,
     "open_cases_with_parties": backfill.OPEN_CASES_WITH_PARTIES_SQL,
+    "listing_order": backfill.LISTING_ORDER_SQL,
+    "capture_coverage": backfill.CAPTURE_COVERAGE_SQL,
 }
 
 # Jobs whose result is fixed only on some columns when rows tie; compare these.

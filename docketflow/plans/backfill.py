@@ -218,3 +218,29 @@ SELECT case_number, filed_date, plaintiff_name, plaintiff_attorney, defendant_na
        defendant_attorney
 FROM outcomes WHERE outcome IS NULL AND disposition IS NULL
 """
+
+# The first listing row (window, court, position) each listed case came from.
+_SQL_ORIGIN = """
+origin AS (
+    SELECT l.case_number AS listed_case,
+           min({'ws': l.window_start, 'court': l.court_code, 'pos': l.row_pos}) AS first_row
+    FROM listed l JOIN latest_windows USING (page_id)
+    WHERE l.linked AND l.case_number IS NOT NULL
+    GROUP BY l.case_number)
+"""
+
+LISTING_ORDER_SQL = f"""
+WITH {_SQL_OUTCOMES}, {_SQL_ORIGIN}
+SELECT row_number() OVER (ORDER BY first_row.ws, first_row.court, first_row.pos, case_number) AS seq,
+       case_number, first_row.ws AS window_start, first_row.court AS court_code, first_row.pos AS row_pos
+FROM outcomes JOIN origin USING (listed_case)
+WHERE outcome IS NULL
+"""
+
+CAPTURE_COVERAGE_SQL = f"""
+WITH {_SQL_OUTCOMES}, {_SQL_ORIGIN}
+SELECT first_row.court AS court_code, first_row.ws AS window_start, outcome AS reason,
+       count(DISTINCT listed_case) AS cases
+FROM outcomes JOIN origin USING (listed_case)
+GROUP BY ALL
+"""
