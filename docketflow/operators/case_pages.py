@@ -19,6 +19,7 @@ so it stays per page and never needs a shuffle or a sort.  Copies of a page
 from __future__ import annotations
 
 import datetime as dt
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +81,23 @@ def party_array(section: Column) -> Column:
     )
 
 
+@lru_cache(maxsize=None)
+def summary_array_of(column: str) -> Column:
+    """``summary_array`` of a named section column, built once per process.
+
+    The expression is large (nested ``transform`` over regular expressions)
+    and takes the driver a noticeable fraction of a second to build; it holds
+    no data, so every job that parses summaries shares one copy.
+    """
+    return summary_array(F.col(column))
+
+
+@lru_cache(maxsize=None)
+def party_array_of(column: str) -> Column:
+    """``party_array`` of a named section column, built once per process."""
+    return party_array(F.col(column))
+
+
 def with_sections(pages: DataFrame, *names: str) -> DataFrame:
     """Replace ``html`` by the named table sections (``summary``, ``parties``)."""
     ids = {"summary": schema.SUMMARY_TABLE_ID, "parties": schema.PARTY_TABLE_ID}
@@ -96,8 +114,8 @@ def page_facts(case_pages: DataFrame) -> DataFrame:
         "fetch_status",
         F.col("summary_section").isNotNull().alias("has_summary"),
         F.col("parties_section").isNotNull().alias("has_parties"),
-        summary_array(F.col("summary_section")).alias("summary"),
-        party_array(F.col("parties_section")).alias("parties"),
+        summary_array_of("summary_section").alias("summary"),
+        party_array_of("parties_section").alias("parties"),
     )
 
 

@@ -8,6 +8,8 @@ opens the case summary; a case can only be visited when that form exists.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +37,18 @@ def listing_row_array(section: Column) -> Column:
     )
 
 
+@lru_cache(maxsize=None)
+def listing_rows_of(column: str) -> Column:
+    """``listing_row_array`` of a named section column, built once per process (it holds no data)."""
+    return listing_row_array(F.col(column))
+
+
 def parse_listing_pages(listing_pages: DataFrame) -> DataFrame:
     """Page metadata plus the ``rows`` array; ``html`` is dropped here."""
     sections = with_table_sections(
         listing_pages.select(*PAGE_COLUMNS, "html"), "html", {"section": schema.LISTING_TABLE_ID}
     )
-    return sections.select(*PAGE_COLUMNS, listing_row_array(F.col("section")).alias("rows"))
+    return sections.select(*PAGE_COLUMNS, listing_rows_of("section").alias("rows"))
 
 
 def explode_rows(parsed: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def page_dispositions(case_pages: DataFrame) -> DataFrame:
         "case_number",
         "fetched_at",
         "fetch_status",
-        cp.summary_value("DISPOSITION", cp.summary_array(F.col("summary_section"))).alias(
+        cp.summary_value("DISPOSITION", cp.summary_array_of("summary_section")).alias(
             "disposition"
         ),
     )

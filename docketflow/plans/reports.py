@@ -70,7 +70,7 @@ def party_roster(case_pages: DataFrame) -> DataFrame:
         "case_number",
         "fetched_at",
         "fetch_status",
-        cp.party_array(F.col("parties_section")).alias("parties"),
+        cp.party_array_of("parties_section").alias("parties"),
     )
     usable = pages.where(
         (F.col("fetch_status") == F.lit("ok"))
@@ -103,7 +103,7 @@ def disposition_history(case_pages: DataFrame) -> DataFrame:
         "case_number",
         "fetched_at",
         F.col("summary_section").isNotNull().alias("has_summary"),
-        cp.summary_value("DISPOSITION", cp.summary_array(F.col("summary_section"))).alias(
+        cp.summary_value("DISPOSITION", cp.summary_array_of("summary_section")).alias(
             "disposition"
         ),
     )
