@@ -56,6 +56,8 @@ ORACLE_SQL: dict[str, str] = {
     "open_cases_with_parties": backfill.OPEN_CASES_WITH_PARTIES_SQL,
     "listing_order": backfill.LISTING_ORDER_SQL,
     "capture_coverage": backfill.CAPTURE_COVERAGE_SQL,
+    "missed_by_high_water_mark": backfill.MISSED_BY_HIGH_WATER_MARK_SQL,
+    "filter_filed_range": backfill.FILTER_FILED_RANGE_SQL,
 }
 
 # Jobs whose result is fixed only on some columns when rows tie; compare these.

@@ -29,6 +29,7 @@ from docketflow.operators.captures import latest_capture
 from docketflow.operators.case_pages import SQL_ACCEPTED, SQL_FILED, SQL_PAGE_ROWS, SQL_PIVOT
 from docketflow.operators.listing import SQL_LISTING_ROWS, linked_cases
 from docketflow.operators.ranges import check_range
+from docketflow.operators.store import HIGH_WATER_MARK_SQL
 
 
 def newest_page_records(case_pages: DataFrame, as_of: dt.date | None) -> DataFrame:
@@ -128,13 +129,24 @@ def backfill(
 # newest capture.  They reuse the listing and page statements of the
 # operators.  Tests compare the Spark jobs with them.
 
-_SQL_RECORDS = f"""
-{SQL_PAGE_ROWS}, {SQL_PIVOT}, {SQL_ACCEPTED},
+def _sql_run_dates(class_filter: str) -> str:
+    """``dates``: the whole searched range of the listing pages kept by the filter, and the run date."""
+    return f"""
 dates AS (
     SELECT min(window_start) AS range_start, max(window_end) AS range_end,
            greatest(max(window_end), CAST(max(timezone('UTC', fetched_at)) AS DATE),
                     (SELECT CAST(max(timezone('UTC', fetched_at)) AS DATE) FROM case_pages)) AS as_of
-    FROM listing_pages WHERE class_code = '{schema.EVICTION_CLASS}'),
+    FROM listing_pages WHERE {class_filter})
+"""
+
+
+_SQL_EVICTION_DATES = _sql_run_dates(f"class_code = '{schema.EVICTION_CLASS}'")
+
+
+def _sql_records(dates: str) -> str:
+    """Page records (one per distinct page_id) stamped with the run date of ``dates``."""
+    return f"""
+{SQL_PAGE_ROWS}, {SQL_PIVOT}, {SQL_ACCEPTED}, {dates},
 primaries AS (
     SELECT c.page_id,
            nullif(pn.name, '') AS plaintiff_name, nullif(pn.address, '') AS plaintiff_address,
@@ -174,14 +186,18 @@ records AS (
     FROM judged)
 """
 
+
 PARSE_CASE_PAGES_SQL = (
-    f"WITH {_SQL_RECORDS} SELECT page_id, request_case_number, fetched_at, reason, "
+    f"WITH {_sql_records(_SQL_EVICTION_DATES)} SELECT page_id, request_case_number, fetched_at, reason, "
     + ", ".join(schema.CASE_COLUMNS)
     + " FROM records"
 )
 
-_SQL_OUTCOMES = f"""
-{SQL_LISTING_ROWS}, {_SQL_RECORDS},
+
+def _sql_outcomes(dates: str) -> str:
+    """Outcome of every listed eviction case of the range of ``dates`` passing the filed-date test."""
+    return f"""
+{SQL_LISTING_ROWS}, {_sql_records(dates)},
 latest_windows AS (
     SELECT page_id FROM listing_pages
     WHERE class_code = '{schema.EVICTION_CLASS}'
@@ -204,6 +220,9 @@ outcomes AS (
        OR n.page_filed_date BETWEEN (SELECT range_start FROM dates) AND (SELECT range_end FROM dates))
 """
 
+
+_SQL_OUTCOMES = _sql_outcomes(_SQL_EVICTION_DATES)
+
 BACKFILL_CASES_SQL = (
     f"WITH {_SQL_OUTCOMES} SELECT " + ", ".join(schema.CASE_COLUMNS) + " FROM outcomes WHERE outcome IS NULL"
 )
@@ -244,3 +263,29 @@ SELECT first_row.court AS court_code, first_row.ws AS window_start, outcome AS r
 FROM outcomes JOIN origin USING (listed_case)
 GROUP BY ALL
 """
+
+MISSED_BY_HIGH_WATER_MARK_SQL = f"""
+WITH hw AS ({HIGH_WATER_MARK_SQL}),
+{_sql_outcomes(f"""
+dates AS (
+    SELECT (SELECT min(window_start) FROM listing_pages WHERE class_code = '{schema.EVICTION_CLASS}')
+               AS range_start,
+           (SELECT max_filed_date FROM hw) AS range_end,
+           (SELECT max_filed_date FROM hw) AS as_of)
+""")}
+SELECT case_number, filed_date FROM outcomes o
+WHERE outcome IS NULL
+  AND NOT EXISTS (SELECT 1 FROM case_store s WHERE s.case_number = o.case_number)
+"""
+
+FILTER_FILED_RANGE_SQL = f"""
+WITH {SQL_LISTING_ROWS}, {_sql_records(_sql_run_dates("true"))},
+keys AS (
+    SELECT DISTINCT case_number FROM listed
+    WHERE linked AND case_number IS NOT NULL
+      AND window_start <= (SELECT range_end FROM dates) AND window_end >= (SELECT range_start FROM dates))
+SELECT page_id, case_number, filed_date FROM records
+WHERE reason IS NULL
+  AND request_case_number IN (SELECT case_number FROM keys)
+  AND (filed_date IS NULL OR filed_date BETWEEN (SELECT range_start FROM dates) AND (SELECT range_end FROM dates))
+"""
