@@ -58,6 +58,7 @@ ORACLE_SQL: dict[str, str] = {
     "capture_coverage": backfill.CAPTURE_COVERAGE_SQL,
     "missed_by_high_water_mark": backfill.MISSED_BY_HIGH_WATER_MARK_SQL,
     "filter_filed_range": backfill.FILTER_FILED_RANGE_SQL,
+    "union_periods": backfill.UNION_PERIODS_SQL,
 }
 
 # Jobs whose result is fixed only on some columns when rows tie; compare these.

@@ -289,3 +289,21 @@ WHERE reason IS NULL
   AND request_case_number IN (SELECT case_number FROM keys)
   AND (filed_date IS NULL OR filed_date BETWEEN (SELECT range_start FROM dates) AND (SELECT range_end FROM dates))
 """
+
+UNION_PERIODS_SQL = f"""
+WITH {_SQL_OUTCOMES},
+run_windows AS (
+    SELECT window_id, range_start + CAST(8 * window_id AS INTEGER) AS ws,
+           least(range_start + CAST(8 * window_id + 7 AS INTEGER), range_end) AS we
+    FROM (SELECT range_start, range_end,
+                 unnest(range(0, date_diff('day', range_start, range_end) // 8 + 1)) AS window_id
+          FROM dates)),
+window_cases AS (
+    SELECT DISTINCT w.window_id, w.ws, w.we, l.case_number AS listed_case
+    FROM listed l JOIN latest_windows USING (page_id)
+    JOIN run_windows w ON l.window_start <= w.we AND l.window_end >= w.ws
+    WHERE l.linked AND l.case_number IS NOT NULL)
+SELECT CAST(w.window_id AS INTEGER) AS window_id, n.case_number, n.filed_date, n.disposition, n.last_updated
+FROM window_cases w JOIN newest n ON n.request_case_number = w.listed_case
+WHERE n.reason IS NULL AND (n.page_filed_date IS NULL OR n.page_filed_date BETWEEN w.ws AND w.we)
+"""
