@@ -272,7 +272,7 @@ def _sql_blank(col: str) -> str:
     return f"regexp_full_match({col}, '{_SQL_WS}*')"
 
 
-_SQL_TYPED_STORE = (
+SQL_TYPED_STORE = (
     "typed AS (SELECT "
     + ", ".join(
         f"{_sql_store_date(c)} AS {c}" if c in schema.DATE_COLUMNS else c for c in schema.CASE_COLUMNS
@@ -292,10 +292,10 @@ _SQL_SPLIT = (
     f"regexp_extract(disposition, {_SQL_DISPOSITION}, 2) ELSE disposition END AS outcome"
 )
 
-READ_CASE_STORE_SQL = f"WITH {_SQL_TYPED_STORE} SELECT * FROM typed"
+READ_CASE_STORE_SQL = f"WITH {SQL_TYPED_STORE} SELECT * FROM typed"
 
 BLANK_TO_NULL_SQL = (
-    f"WITH {_SQL_TYPED_STORE} SELECT "
+    f"WITH {SQL_TYPED_STORE} SELECT "
     + ", ".join(
         c if c in schema.DATE_COLUMNS else f"CASE WHEN NOT {_sql_blank(c)} THEN {c} END AS {c}"
         for c in schema.CASE_COLUMNS
@@ -304,21 +304,21 @@ BLANK_TO_NULL_SQL = (
 )
 
 OPEN_CASES_SQL = (
-    f"WITH {_SQL_TYPED_STORE} SELECT DISTINCT case_number FROM typed "
+    f"WITH {SQL_TYPED_STORE} SELECT DISTINCT case_number FROM typed "
     "WHERE disposition IS NULL AND case_number IS NOT NULL"
 )
 
-HIGH_WATER_MARK_SQL = f"WITH {_SQL_TYPED_STORE} SELECT max(filed_date) AS max_filed_date FROM typed"
+HIGH_WATER_MARK_SQL = f"WITH {SQL_TYPED_STORE} SELECT max(filed_date) AS max_filed_date FROM typed"
 
 SPLIT_DISPOSITION_SQL = (
-    f"WITH {_SQL_TYPED_STORE} SELECT case_number, disposition, {_SQL_SPLIT} "
+    f"WITH {SQL_TYPED_STORE} SELECT case_number, disposition, {_SQL_SPLIT} "
     "FROM typed WHERE disposition IS NOT NULL"
 )
 
-DEDUPE_STORE_SQL = f"WITH {_SQL_TYPED_STORE}, {_SQL_LATEST_ROWS} SELECT * FROM latest"
+DEDUPE_STORE_SQL = f"WITH {SQL_TYPED_STORE}, {_SQL_LATEST_ROWS} SELECT * FROM latest"
 
 STORE_DUPLICATES_SQL = f"""
-WITH {_SQL_TYPED_STORE},
+WITH {SQL_TYPED_STORE},
 keyed AS (SELECT * FROM typed WHERE case_number IS NOT NULL),
 counts AS (
     SELECT case_number, count(*) AS row_count, max(last_updated) AS latest_update
@@ -339,7 +339,7 @@ FROM case_store
 """
 
 ASSIGN_WINDOWS_SQL = f"""
-WITH {_SQL_TYPED_STORE},
+WITH {SQL_TYPED_STORE},
 ids AS (
     SELECT case_number, filed_date,
            CAST(floor(date_diff('day', DATE '2019-01-01', filed_date) / 8) AS INTEGER) AS window_id
@@ -351,7 +351,7 @@ FROM ids
 """
 
 DISPOSITION_OUTCOMES_SQL = f"""
-WITH {_SQL_TYPED_STORE}, {_SQL_LATEST_ROWS},
+WITH {SQL_TYPED_STORE}, {_SQL_LATEST_ROWS},
 split AS (SELECT case_number, {_SQL_SPLIT} FROM latest WHERE disposition IS NOT NULL)
 SELECT outcome, CAST(date_trunc('month', disposition_date) AS DATE) AS disposition_month,
        count(case_number) AS cases
@@ -359,7 +359,7 @@ FROM split GROUP BY ALL
 """
 
 LANDLORD_FILING_COUNTS_SQL = f"""
-WITH {_SQL_TYPED_STORE}, {_SQL_LATEST_ROWS}
+WITH {SQL_TYPED_STORE}, {_SQL_LATEST_ROWS}
 SELECT plaintiff_name, CAST(year(filed_date) AS INTEGER) AS filing_year,
        count(DISTINCT case_number) AS cases,
        count(DISTINCT case_number) FILTER (WHERE disposition IS NULL) AS still_open
@@ -367,7 +367,7 @@ FROM latest GROUP BY ALL
 """
 
 REPRESENTATION_RATES_SQL = f"""
-WITH {_SQL_TYPED_STORE}, {_SQL_LATEST_ROWS},
+WITH {SQL_TYPED_STORE}, {_SQL_LATEST_ROWS},
 counts AS (
     SELECT court, CAST(year(filed_date) AS INTEGER) AS filing_year, count(*) AS cases,
            count(*) FILTER (WHERE plaintiff_attorney IS NOT NULL AND NOT {_sql_blank("plaintiff_attorney")})
@@ -380,7 +380,7 @@ FROM counts
 """
 
 JUDGE_CASELOAD_SQL = f"""
-WITH {_SQL_TYPED_STORE}, {_SQL_LATEST_ROWS}
+WITH {SQL_TYPED_STORE}, {_SQL_LATEST_ROWS}
 SELECT judge, CAST(year(filed_date) AS INTEGER) AS filing_year, count(*) AS cases,
        count(*) FILTER (WHERE disposition IS NOT NULL) AS decided,
        count(*) FILTER (WHERE disposition IS NULL) AS still_open

@@ -10,7 +10,7 @@ have no entry.
 """
 
 from docketflow.operators import case_pages, listing, ranges, store
-from docketflow.plans import backfill, reports
+from docketflow.plans import backfill, refresh, reports
 
 ORACLE_SQL: dict[str, str] = {
     "read_case_store": store.READ_CASE_STORE_SQL,
@@ -59,9 +59,15 @@ ORACLE_SQL: dict[str, str] = {
     "missed_by_high_water_mark": backfill.MISSED_BY_HIGH_WATER_MARK_SQL,
     "filter_filed_range": backfill.FILTER_FILED_RANGE_SQL,
     "union_periods": backfill.UNION_PERIODS_SQL,
+    "lookup_open_case_pages": refresh.LOOKUP_OPEN_CASE_PAGES_SQL,
+    "extract_disposition": refresh.EXTRACT_DISPOSITION_SQL,
+    "refresh_open_cases": refresh.REFRESH_OPEN_CASES_SQL,
+    "apply_dispositions": refresh.REFRESH_OPEN_CASES_SQL,
+    "stale_dispositions": refresh.STALE_DISPOSITIONS_SQL,
 }
 
 # Jobs whose result is fixed only on some columns when rows tie; compare these.
 TIE_FREE_COLUMNS: dict[str, list[str]] = {
     "dedupe_store": ["case_number", "last_updated"],
+    "stale_dispositions": ["case_number", "page_disposition", "page_fetched_at"],
 }

@@ -140,10 +140,10 @@ dates AS (
 """
 
 
-_SQL_EVICTION_DATES = _sql_run_dates(f"class_code = '{schema.EVICTION_CLASS}'")
+SQL_EVICTION_DATES = _sql_run_dates(f"class_code = '{schema.EVICTION_CLASS}'")
 
 
-def _sql_records(dates: str) -> str:
+def sql_records(dates: str) -> str:
     """Page records (one per distinct page_id) stamped with the run date of ``dates``."""
     return f"""
 {SQL_PAGE_ROWS}, {SQL_PIVOT}, {SQL_ACCEPTED}, {dates},
@@ -188,7 +188,7 @@ records AS (
 
 
 PARSE_CASE_PAGES_SQL = (
-    f"WITH {_sql_records(_SQL_EVICTION_DATES)} SELECT page_id, request_case_number, fetched_at, reason, "
+    f"WITH {sql_records(SQL_EVICTION_DATES)} SELECT page_id, request_case_number, fetched_at, reason, "
     + ", ".join(schema.CASE_COLUMNS)
     + " FROM records"
 )
@@ -197,7 +197,7 @@ PARSE_CASE_PAGES_SQL = (
 def _sql_outcomes(dates: str) -> str:
     """Outcome of every listed eviction case of the range of ``dates`` passing the filed-date test."""
     return f"""
-{SQL_LISTING_ROWS}, {_sql_records(dates)},
+{SQL_LISTING_ROWS}, {sql_records(dates)},
 latest_windows AS (
     SELECT page_id FROM listing_pages
     WHERE class_code = '{schema.EVICTION_CLASS}'
@@ -221,7 +221,7 @@ outcomes AS (
 """
 
 
-_SQL_OUTCOMES = _sql_outcomes(_SQL_EVICTION_DATES)
+_SQL_OUTCOMES = _sql_outcomes(SQL_EVICTION_DATES)
 
 BACKFILL_CASES_SQL = (
     f"WITH {_SQL_OUTCOMES} SELECT " + ", ".join(schema.CASE_COLUMNS) + " FROM outcomes WHERE outcome IS NULL"
@@ -279,7 +279,7 @@ WHERE outcome IS NULL
 """
 
 FILTER_FILED_RANGE_SQL = f"""
-WITH {SQL_LISTING_ROWS}, {_sql_records(_sql_run_dates("true"))},
+WITH {SQL_LISTING_ROWS}, {sql_records(_sql_run_dates("true"))},
 keys AS (
     SELECT DISTINCT case_number FROM listed
     WHERE linked AND case_number IS NOT NULL

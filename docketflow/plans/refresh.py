@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from docketflow import schema
 from docketflow.operators import case_pages as cp
 from docketflow.operators.captures import latest_capture
-from docketflow.operators.store import open_cases
+from docketflow.operators.case_pages import SQL_PAGE_ROWS, SQL_PIVOT
+from docketflow.operators.store import SQL_TYPED_STORE, open_cases
+from docketflow.plans.backfill import SQL_EVICTION_DATES, sql_records
 
 
 def page_dispositions(case_pages: DataFrame) -> DataFrame:
@@ -106,3 +108,62 @@ def stale_dispositions(store: DataFrame, case_pages: DataFrame) -> DataFrame:
         F.bool_or(differs).alias("_differs"),
     )
     return per_case.where("_differs").drop("_differs")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements that state what the refresh jobs return, with the run date
+# of the whole captured history of the eviction class.  Tests compare the
+# Spark jobs with them.
+
+_SQL_CHECKS = f"""
+{SQL_TYPED_STORE}, {SQL_PAGE_ROWS}, {SQL_PIVOT}, {SQL_EVICTION_DATES},
+open_cases AS (SELECT DISTINCT case_number FROM typed WHERE disposition IS NULL AND case_number IS NOT NULL),
+newest_pages AS (
+    SELECT page_id, case_number, fetch_status FROM sections
+    QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY fetched_at DESC, page_id DESC) = 1),
+checks AS (
+    SELECT n.case_number, CASE WHEN n.fetch_status = 'ok' THEN p.disposition END AS found
+    FROM newest_pages n JOIN open_cases USING (case_number) LEFT JOIN pivoted p USING (page_id))
+"""
+
+LOOKUP_OPEN_CASE_PAGES_SQL = f"""
+WITH {SQL_TYPED_STORE},
+open_cases AS (SELECT DISTINCT case_number FROM typed WHERE disposition IS NULL AND case_number IS NOT NULL)
+SELECT DISTINCT page_id, case_number, fetched_at, fetch_status FROM case_pages
+WHERE case_number IN (SELECT case_number FROM open_cases)
+"""
+
+EXTRACT_DISPOSITION_SQL = (
+    f"WITH {_SQL_CHECKS} SELECT case_number, found AS disposition FROM checks WHERE found IS NOT NULL"
+)
+
+REFRESH_OPEN_CASES_SQL = f"""
+WITH {_SQL_CHECKS}
+SELECT {", ".join(
+    "CASE WHEN c.case_number IS NOT NULL THEN coalesce(c.found, t.disposition) ELSE t.disposition END"
+    " AS disposition" if col == "disposition"
+    else "CASE WHEN c.case_number IS NOT NULL THEN (SELECT as_of FROM dates) ELSE t.last_updated END"
+    " AS last_updated" if col == "last_updated"
+    else f"t.{col}"
+    for col in schema.CASE_COLUMNS)}
+FROM typed t LEFT JOIN checks c ON c.case_number = t.case_number
+"""
+
+STALE_DISPOSITIONS_SQL = f"""
+WITH {SQL_TYPED_STORE}, {sql_records(SQL_EVICTION_DATES)},
+newest AS (
+    SELECT * FROM records
+    QUALIFY row_number() OVER (PARTITION BY request_case_number ORDER BY fetched_at DESC, page_id DESC) = 1),
+page AS (
+    SELECT request_case_number AS case_number, disposition AS page_disposition, fetched_at AS page_fetched_at
+    FROM newest WHERE reason IS NULL),
+stored AS (
+    SELECT t.case_number, t.disposition, p.page_disposition, p.page_fetched_at,
+           row_number() OVER (PARTITION BY t.case_number ORDER BY t.last_updated DESC NULLS LAST) AS rn,
+           bool_or(t.disposition IS DISTINCT FROM p.page_disposition) OVER (PARTITION BY t.case_number)
+               AS differs
+    FROM typed t JOIN page p ON p.case_number = t.case_number)
+SELECT case_number, disposition AS stored_disposition, page_disposition, page_fetched_at
+FROM stored WHERE rn = 1 AND differs
+"""
