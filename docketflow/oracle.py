@@ -59,6 +59,11 @@ ORACLE_SQL: dict[str, str] = {
     "missed_by_high_water_mark": backfill.MISSED_BY_HIGH_WATER_MARK_SQL,
     "filter_filed_range": backfill.FILTER_FILED_RANGE_SQL,
     "union_periods": backfill.UNION_PERIODS_SQL,
+    "assemble_cases": backfill.ASSEMBLE_CASES_SQL,
+    "append_cases": backfill.APPEND_CASES_SQL,
+    "append_new_cases_only": backfill.APPEND_NEW_CASES_ONLY_SQL,
+    "party_roster": reports.PARTY_ROSTER_SQL,
+    "disposition_history": reports.DISPOSITION_HISTORY_SQL,
     "lookup_open_case_pages": refresh.LOOKUP_OPEN_CASE_PAGES_SQL,
     "extract_disposition": refresh.EXTRACT_DISPOSITION_SQL,
     "refresh_open_cases": refresh.REFRESH_OPEN_CASES_SQL,

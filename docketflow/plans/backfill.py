@@ -29,7 +29,7 @@ from docketflow.operators.captures import latest_capture
 from docketflow.operators.case_pages import SQL_ACCEPTED, SQL_FILED, SQL_PAGE_ROWS, SQL_PIVOT
 from docketflow.operators.listing import SQL_LISTING_ROWS, linked_cases
 from docketflow.operators.ranges import check_range
-from docketflow.operators.store import HIGH_WATER_MARK_SQL
+from docketflow.operators.store import HIGH_WATER_MARK_SQL, SQL_TYPED_STORE
 
 
 def newest_page_records(case_pages: DataFrame, as_of: dt.date | None) -> DataFrame:
@@ -307,3 +307,32 @@ SELECT CAST(w.window_id AS INTEGER) AS window_id, n.case_number, n.filed_date, n
 FROM window_cases w JOIN newest n ON n.request_case_number = w.listed_case
 WHERE n.reason IS NULL AND (n.page_filed_date IS NULL OR n.page_filed_date BETWEEN w.ws AND w.we)
 """
+
+ASSEMBLE_CASES_SQL = f"""
+WITH {sql_records(SQL_EVICTION_DATES)}
+SELECT s.page_id, pv.case_number, pv.court, pv.case_caption, pv.judge, fd.page_filed_date AS filed_date,
+       pv.case_type, pv.amount, pv.disposition, pr.plaintiff_name, pr.plaintiff_address, pr.defendant_attorney,
+       pr.defendant_name, pr.defendant_address, pr.plaintiff_attorney
+FROM sections s
+LEFT JOIN pivoted pv USING (page_id)
+LEFT JOIN filed fd USING (page_id)
+LEFT JOIN primaries pr USING (page_id)
+WHERE s.summary_body IS NOT NULL
+"""
+
+_SQL_STORE_COLUMNS = ", ".join(schema.CASE_COLUMNS)
+
+APPEND_CASES_SQL = f"""
+WITH {SQL_TYPED_STORE}, {_SQL_OUTCOMES}
+SELECT {_SQL_STORE_COLUMNS} FROM typed
+UNION ALL
+SELECT {_SQL_STORE_COLUMNS} FROM outcomes WHERE outcome IS NULL
+"""
+
+APPEND_NEW_CASES_ONLY_SQL = f"""
+WITH {SQL_TYPED_STORE}, {_SQL_OUTCOMES}
+SELECT {_SQL_STORE_COLUMNS} FROM typed
+UNION ALL
+SELECT {_SQL_STORE_COLUMNS} FROM outcomes o
+WHERE outcome IS NULL AND NOT EXISTS (SELECT 1 FROM typed t WHERE t.case_number = o.case_number)
+"""

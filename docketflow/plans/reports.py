@@ -274,3 +274,28 @@ LEFT JOIN newest_case_pages n USING (case_number)
 LEFT JOIN capture_counts k USING (case_number)
 WHERE n.page_id IS NULL OR n.fetch_status IS NULL OR n.fetch_status <> 'ok'
 """
+
+PARTY_ROSTER_SQL = f"""
+WITH {cp.SQL_PAGE_ROWS},
+usable AS (
+    SELECT s.page_id, s.case_number FROM sections s
+    WHERE s.fetch_status = 'ok'
+      AND NOT EXISTS (SELECT 1 FROM parties x WHERE x.page_id = s.page_id AND x.n_cells < 3)
+    QUALIFY row_number() OVER (PARTITION BY s.case_number ORDER BY s.fetched_at DESC, s.page_id DESC) = 1)
+SELECT u.case_number, u.page_id, p.pos, p.name, p.address, p.role, nullif(p.attorney, '') AS attorney,
+       CASE WHEN p.role = '{schema.PLAINTIFF_ROLE}' THEN 'plaintiff'
+            WHEN contains(p.role, '{schema.DEFENDANT_MARK}') THEN 'defendant' ELSE 'other' END AS side
+FROM usable u JOIN parties p USING (page_id)
+"""
+
+DISPOSITION_HISTORY_SQL = f"""
+WITH {cp.SQL_PAGE_ROWS}, {cp.SQL_PIVOT},
+captures AS (
+    SELECT s.page_id, s.case_number, s.fetched_at, pv.disposition,
+           lag(pv.disposition) OVER w AS previous, row_number() OVER w AS capture_no
+    FROM sections s LEFT JOIN pivoted pv USING (page_id)
+    WHERE s.fetch_status = 'ok' AND s.summary_body IS NOT NULL
+    WINDOW w AS (PARTITION BY s.case_number ORDER BY s.fetched_at, s.page_id))
+SELECT case_number, page_id, fetched_at, disposition, previous FROM captures
+WHERE capture_no = 1 OR disposition IS DISTINCT FROM previous
+"""
