@@ -62,6 +62,9 @@ ORACLE_SQL: dict[str, str] = {
     "assemble_cases": backfill.ASSEMBLE_CASES_SQL,
     "append_cases": backfill.APPEND_CASES_SQL,
     "append_new_cases_only": backfill.APPEND_NEW_CASES_ONLY_SQL,
+    "incremental_update": backfill.INCREMENTAL_UPDATE_SQL,
+    "replace_store": backfill.INCREMENTAL_UPDATE_SQL,
+    "incremental_issues": backfill.INCREMENTAL_ISSUES_SQL,
     "party_roster": reports.PARTY_ROSTER_SQL,
     "disposition_history": reports.DISPOSITION_HISTORY_SQL,
     "lookup_open_case_pages": refresh.LOOKUP_OPEN_CASE_PAGES_SQL,
