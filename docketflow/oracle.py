@@ -5,7 +5,8 @@ Each statement reads the input tables as views named after them
 ``case_classes``).  The statements live beside the operators they describe;
 this module only gathers them by job name.  Tests run both on small folders
 and compare the rows.  Jobs run with their default range (the whole captured
-history).  Jobs that write files, stream, or estimate (the ``approx_`` jobs)
+history); jobs that write or stream are compared through what they read back.
+The estimates (the ``approx_`` jobs) and the run replay, which is sequential,
 have no entry.
 """
 
@@ -65,6 +66,13 @@ ORACLE_SQL: dict[str, str] = {
     "incremental_update": backfill.INCREMENTAL_UPDATE_SQL,
     "replace_store": backfill.INCREMENTAL_UPDATE_SQL,
     "incremental_issues": backfill.INCREMENTAL_ISSUES_SQL,
+    "create_store": backfill.BACKFILL_CASES_SQL,
+    "backfill_all_classes": backfill.BACKFILL_ALL_CLASSES_SQL,
+    "stream_parse_case_pages": backfill.STREAM_PARSE_CASE_PAGES_SQL,
+    "stream_ingest": backfill.STREAM_INGEST_SQL,
+    "stream_refresh_dispositions": refresh.REFRESH_OPEN_CASES_SQL,
+    "export_issues": backfill.BACKFILL_ISSUES_SQL,
+    "export_store_csv": store.READ_CASE_STORE_SQL,
     "party_roster": reports.PARTY_ROSTER_SQL,
     "disposition_history": reports.DISPOSITION_HISTORY_SQL,
     "lookup_open_case_pages": refresh.LOOKUP_OPEN_CASE_PAGES_SQL,

@@ -361,3 +361,48 @@ INCREMENTAL_ISSUES_SQL = (
     f"WITH {_SQL_INCREMENTAL_OUTCOMES} SELECT listed_case AS case_id, outcome AS reason "
     "FROM outcomes WHERE outcome IS NOT NULL"
 )
+
+BACKFILL_ALL_CLASSES_SQL = f"""
+WITH {SQL_LISTING_ROWS}, {sql_records(_sql_run_dates("true"))},
+class_windows AS (
+    SELECT page_id FROM listing_pages
+    WHERE class_code IN (SELECT class_code FROM case_classes)
+      AND window_start <= (SELECT range_end FROM dates) AND window_end >= (SELECT range_start FROM dates)
+    QUALIFY row_number() OVER (
+        PARTITION BY court_code, class_code, window_start, window_end
+        ORDER BY fetched_at DESC, page_id DESC) = 1),
+class_cases AS (
+    SELECT DISTINCT l.class_code, l.case_number AS listed_case
+    FROM listed l JOIN class_windows USING (page_id)
+    WHERE l.linked AND l.case_number IS NOT NULL),
+newest AS (
+    SELECT * FROM records
+    QUALIFY row_number() OVER (PARTITION BY request_case_number ORDER BY fetched_at DESC, page_id DESC) = 1)
+SELECT c.class_code, {", ".join(f"n.{col}" for col in schema.CASE_COLUMNS)}
+FROM class_cases c JOIN newest n ON n.request_case_number = c.listed_case
+WHERE n.reason IS NULL
+  AND (n.page_filed_date IS NULL
+       OR n.page_filed_date BETWEEN (SELECT range_start FROM dates) AND (SELECT range_end FROM dates))
+"""
+
+STREAM_PARSE_CASE_PAGES_SQL = (
+    f"WITH {sql_records(SQL_EVICTION_DATES)} SELECT page_id, request_case_number, fetched_at, reason, "
+    "case_number, filed_date, disposition FROM records"
+)
+
+STREAM_INGEST_SQL = f"""
+WITH {SQL_TYPED_STORE}, {SQL_LISTING_ROWS}, {sql_records(SQL_EVICTION_DATES)},
+linked AS (
+    SELECT DISTINCT case_number AS listed_case FROM listed
+    WHERE class_code = '{schema.EVICTION_CLASS}' AND linked AND case_number IS NOT NULL),
+newest AS (
+    SELECT * FROM records
+    QUALIFY row_number() OVER (PARTITION BY request_case_number ORDER BY fetched_at DESC, page_id DESC) = 1),
+added AS (
+    SELECT DISTINCT {", ".join(f"n.{col}" for col in schema.CASE_COLUMNS)}
+    FROM linked l JOIN newest n ON n.request_case_number = l.listed_case
+    WHERE n.reason IS NULL AND NOT EXISTS (SELECT 1 FROM typed t WHERE t.case_number = n.case_number))
+SELECT {_SQL_STORE_COLUMNS} FROM typed
+UNION ALL
+SELECT {_SQL_STORE_COLUMNS} FROM added
+"""
