@@ -135,7 +135,7 @@ def detections(lowered: str) -> list[tuple[int, int, str]]:
 
     Higher priority wins an overlap, then the longer match, then the earlier one.
     """
-    flat = re.sub(GAP, " ", lowered) if "licen" in lowered or "c" in lowered else lowered
+    flat = re.sub(GAP, " ", lowered)  # keywords are words with single spaces
     present = {k: k in flat for k in {r.keyword for r in signature_rules()}}
     found = [
         (-rule.priority, m.start() - m.end(), m.start(), m.end(), rule.label)
@@ -163,7 +163,8 @@ def count_words(lowered: str) -> int:
 
 def scan(text: str | None) -> tuple[int, list[int], set[str], list[tuple[int, int, str]]]:
     """Words of a text, the word positions where a phrase starts, the phrases' labels, and all detections."""
-    lowered = (text or "").translate(_TO_LOWER) if text and not text.isascii() else (text or "").lower()
+    text = text or ""
+    lowered = text.lower() if text.isascii() else text.translate(_TO_LOWER)
     starts, labels = [], set()
     for label, keyword, pattern in _phrase_rules():
         if keyword in lowered:

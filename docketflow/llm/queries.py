@@ -15,8 +15,19 @@ from docketflow.llm.exact_copies import copy_groups
 from docketflow.llm.licenses import scan_licenses
 from docketflow.llm.packing import pack
 from docketflow.llm.sharding import kd_shards
+from docketflow.llm.url_filter import judge_urls, unwanted_hosts
+from docketflow.llm.warc import read_archives, write_archives
 from docketflow.sources.tables import read_table
 
+#: Rules that go before the block list: host and start of path, and the verdict.
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
 
 def tokenizer_file() -> str:
     """The byte-level tokeniser in the folder that TOKENIZER_DIR names."""
@@ -56,3 +67,18 @@ def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
         "labels",
         "score",
     )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep by their URL: by the rules, else unless the host's name marks it as unwanted."""
+    pages = read_table(spark, tables_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return judge_urls(pages, rules, unwanted_hosts(pages))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, then list what the archives hold."""
+    archives = write_archives(read_table(spark, tables_dir, "pages"))
+    return read_archives(archives, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
