@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketflow.llm.decontamination import contaminated
 from docketflow.llm.exact_copies import copy_groups
 from docketflow.llm.licenses import scan_licenses
 from docketflow.llm.packing import pack
+from docketflow.llm.pii import KINDS, find_personal_data, spans_text
 from docketflow.llm.sharding import kd_shards
+from docketflow.llm.toxicity import CUT, toxicity, train
 from docketflow.llm.url_filter import judge_urls, unwanted_hosts
 from docketflow.llm.warc import read_archives, write_archives
 from docketflow.sources.tables import read_table
@@ -34,6 +37,36 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def leaked_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, one row per document and item."""
+    return contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the third of the documents whose labels are kept for measuring accuracy."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, by a network fitted on labels outside the held-out third."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    net = train(docs, labels.where(~held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(net)(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, and all spans with the words that give it away."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    base = F.filter("spans", lambda s: s["rank"] < KINDS.index("term"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["rank"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(spans_text(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), digest, spans_text(F.col("spans")).alias("spans"))
+
+
 def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forty shards of near-equal bytes, with documents of like metadata together."""
     placed = kd_shards(read_table(spark, tables_dir, "documents"), shards=40)

@@ -8,8 +8,11 @@ _RNG = np.random.default_rng(20240607)
 #: A random value for each byte; upper-case ASCII letters share the value of their lower-case form.
 _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+WHITE_SPACE = np.zeros(256, dtype=bool)
+WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Everything but ASCII letters, digits and characters beyond ASCII.
+PUNCTUATION = np.ones(256, dtype=bool)
+PUNCTUATION[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _powers = np.ones(1, dtype=np.uint64)
@@ -38,11 +41,12 @@ def distinct_sorted(values: np.ndarray) -> np.ndarray:
     return values[first]
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A hash for each word of the text, in order; words are runs without ASCII white space.
+def word_hashes(text: str | None, separators: np.ndarray = WHITE_SPACE, stem: int = 0) -> np.ndarray:
+    """A hash for each word of the text, in order; words are runs without separators.
 
-    A word's hash is a polynomial in its bytes, read off running sums, so no Python loop runs over
-    the words.
+    ``separators`` marks bytes, by default ASCII white space.  With ``stem``, only so many leading bytes
+    of each word count.  A word's hash is a polynomial in its bytes, read off running sums, so no Python
+    loop runs over the words.
     """
     global _powers, _inverses
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
@@ -52,9 +56,11 @@ def word_hashes(text: str | None) -> np.ndarray:
         size = max(1 << 16, 2 * len(data))
         _powers, _inverses = _grown(_BASE, size), _grown(_BASE_INVERSE, size)
     inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~separators[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
+    if stem:
+        ends = np.minimum(ends, starts + stem)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers[: len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * _inverses[starts])
