@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docketflow.llm.decontamination import contaminated
 from docketflow.llm.exact_copies import copy_groups
 from docketflow.llm.licenses import scan_licenses
+from docketflow.llm.near_copies import near_copy_groups
 from docketflow.llm.packing import pack
 from docketflow.llm.pii import KINDS, find_personal_data, spans_text
 from docketflow.llm.sharding import kd_shards
@@ -37,6 +38,12 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents connected by texts that share at least 85 % of their four-word shingles."""
+    found = near_copy_groups(read_table(spark, tables_dir, "documents"), words=4, similarity=0.85)
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
 def leaked_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, one row per document and item."""
     return contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
