@@ -106,12 +106,17 @@ def _grouped(sets: DataFrame) -> DataFrame:
     return sets.join(sizes, "top").withColumn("group", F.xxhash64("top", part)).drop("top", "parts")
 
 
-def proposed_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """The groups that each set must be compared with besides its own: distinct (``node``, ``group``)."""
-    tokens = sets.select("node", "group", "n_shingles", "leading", F.posexplode("rare").alias("place", "token"))
-    shared = tokens.groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("token")
-    entries = tokens.join(shared, "token").select("token", "node", "group", "n_shingles", (F.col("place") < F.col("leading")).alias("leads"))
-    entries = entries.checkpoint()
+def proposed_groups(described: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The groups that each set must be compared with besides its own: distinct (``node``, ``group``).
+
+    Most tokens occur in one set only; they leave after the one shuffle that all rare tokens go through,
+    so this carries no more than token and set.
+    """
+    tokens = described.select("node", "leading", F.posexplode("rare").alias("place", "token"))
+    tokens = tokens.select("token", "node", (F.col("place") < F.col("leading")).alias("leads"))
+    same_token = Window.partitionBy("token")
+    shared = tokens.withColumns({"low": F.min("node").over(same_token), "high": F.max("node").over(same_token)}).where("low != high")
+    entries = shared.select("token", "node", "leads").distinct().join(groups.drop("text_key"), "node").checkpoint()
     matrix = entries.where("leads").groupBy("token", F.col("group").alias("other")).agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     fits = (F.col("group") != F.col("other")) & (F.col("least") <= F.col("n_shingles")) & (F.col("most") * 100 >= F.col("n_shingles") * percent)
     return entries.join(matrix, "token").where(fits).select("node", F.col("other").alias("group")).distinct()
@@ -153,10 +158,11 @@ def linked(members: list[np.ndarray], queries: list[np.ndarray], percent: int, i
     return links
 
 
-def similar_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between different sets, enough to join every component."""
+    sets = described.where("node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("top", "n_shingles", "text_key")])
     groups = _grouped(sets).checkpoint()
-    queries = proposed_groups(groups, percent).join(groups.select("node", "text_key"), "node").checkpoint()
+    queries = proposed_groups(described, groups, percent).join(groups.select("node", "text_key"), "node").checkpoint()
     asked = queries.groupBy("group").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
     several = groups.groupBy("group").count().where("count > 1").select("group", F.lit(1).cast("long").alias("blocks"))
     opened = asked.unionByName(several).groupBy("group").agg(F.max("blocks").alias("blocks"))
@@ -193,8 +199,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     checkpoint_dir(docs.sparkSession)
     percent = round(100 * similarity)
     described = token_sets(docs, words, percent).checkpoint()
-    sets = described.where("node is not null").drop("doc_id").dropDuplicates(["node"])
-    labels = components(similar_links(docs, sets, words, percent))
+    labels = components(similar_links(docs, described, words, percent))
     placed = described.select("doc_id", "n_shingles", "text_key", "node").join(labels, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
