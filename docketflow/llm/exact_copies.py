@@ -37,15 +37,15 @@ def _bits(key: Column) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(BLOCK_BITS)) for i in range(PROBES)]
 
 
-def repeated_bits(keys: DataFrame) -> DataFrame:
-    """The bits hit more than once by the column ``key``: one row (block, bits) per block that has any."""
+def hit_bits(keys: DataFrame, least: int = 1) -> DataFrame:
+    """The bits that the column ``key`` hits so many times at least: one row (block, bits) per block with any."""
     hits = keys.select(_block(F.col("key")).alias("block"), F.explode(F.array(*_bits(F.col("key")))).alias("bit"))
-    repeated = hits.groupBy("block", "bit").count().where("count > 1")
+    repeated = hits.groupBy("block", "bit").count().where(F.col("count") >= least)
     return repeated.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
 
 
-def with_possibly_repeated(rows: DataFrame, filter_bits: DataFrame) -> DataFrame:
-    """Add ``possibly_repeated``: false only where the row's ``key`` occurs once."""
+def with_possibly_present(rows: DataFrame, filter_bits: DataFrame, name: str = "possibly_present") -> DataFrame:
+    """Add a column that is false only where the row's ``key`` is not among those that set the bits."""
 
     def is_set(bit: Column) -> Column:
         byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
@@ -55,7 +55,7 @@ def with_possibly_repeated(rows: DataFrame, filter_bits: DataFrame) -> DataFrame
     for bit in _bits(F.col("key")):
         every = every * is_set(bit)
     looked_up = rows.withColumn("block", _block(F.col("key"))).join(F.broadcast(filter_bits), "block", "left")
-    return looked_up.withColumn("possibly_repeated", F.coalesce(every == 1, F.lit(False))).drop("block", "bits")
+    return looked_up.withColumn(name, F.coalesce(every == 1, F.lit(False))).drop("block", "bits")
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
     ).checkpoint()
     keyed = digests.withColumn("key", F.xxhash64("text_sha256"))
-    rows = with_possibly_repeated(keyed, repeated_bits(keyed))
+    rows = with_possibly_present(keyed, hit_bits(keyed, least=2), "possibly_repeated")
     order = F.struct((-F.col("length")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     repeated = rows.where("possibly_repeated")
     groups = repeated.groupBy("text_sha256").agg(F.count("*").alias("group_size"), F.min(order).alias("first"))
@@ -99,7 +99,7 @@ def without_copies(docs: DataFrame) -> DataFrame:
     stays makes no difference.  Whole rows are shuffled only where the text is possibly repeated.
     """
     keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(without_space(F.col("text"))).alias("key"))
-    rows = with_possibly_repeated(keyed, repeated_bits(keyed.select("key")))
+    rows = with_possibly_present(keyed, hit_bits(keyed.select("key"), least=2), "possibly_repeated")
     first = Window.partitionBy("digest").orderBy(F.char_length("doc.text").desc_nulls_last(), F.col("doc.doc_id").asc_nulls_last())
     compared = (
         rows.where("possibly_repeated")

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docketflow.llm.components import components
+from docketflow.llm.exact_copies import hit_bits, with_possibly_present
 from docketflow.llm.shingles import shingle_set
 from docketflow.session import checkpoint_dir
 
@@ -106,82 +107,80 @@ def _grouped(sets: DataFrame) -> DataFrame:
     return sets.join(sizes, "top").withColumn("group", F.xxhash64("top", part)).drop("top", "parts")
 
 
-def proposed_groups(described: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """The groups that each set must be compared with besides its own: distinct (``node``, ``group``).
+def comparisons(described: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Which sets must be compared with which groups.
 
-    Most tokens occur in one set only; they leave after the one shuffle that all rare tokens go through,
+    Returns distinct rows (``group``, ``node``, ``text_key``, ``member``): members of the group that can
+    have a partner, and sets, from the same group or another, that may be similar to one of them.  Most
+    tokens occur in one set only; they leave after the one shuffle that all rare tokens go through,
     so this carries no more than token and set.
     """
     tokens = described.select("node", "leading", F.posexplode("rare").alias("place", "token"))
     tokens = tokens.select("token", "node", (F.col("place") < F.col("leading")).alias("leads"))
     same_token = Window.partitionBy("token")
     shared = tokens.withColumns({"low": F.min("node").over(same_token), "high": F.max("node").over(same_token)}).where("low != high")
-    entries = shared.select("token", "node", "leads").distinct().join(groups.drop("text_key"), "node").checkpoint()
-    matrix = entries.where("leads").groupBy("token", F.col("group").alias("other")).agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    fits = (F.col("group") != F.col("other")) & (F.col("least") <= F.col("n_shingles")) & (F.col("most") * 100 >= F.col("n_shingles") * percent)
-    return entries.join(matrix, "token").where(fits).select("node", F.col("other").alias("group")).distinct()
+    entries = shared.select("token", "node", "leads").distinct().join(groups, "node").checkpoint()
+    matrix = entries.where("leads").groupBy("token", F.col("group").alias("other")).agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("node").alias("first"), F.max("node").alias("last")
+    )
+    another = (F.col("first") != F.col("node")) | (F.col("last") != F.col("node"))
+    fits = another & (F.col("least") <= F.col("n_shingles")) & (F.col("most") * 100 >= F.col("n_shingles") * percent)
+    proposed = entries.join(matrix, "token").where(fits).select("token", "node", "text_key", F.col("other").alias("group")).checkpoint()
+    asking = proposed.select("group", "node", "text_key", F.lit(False).alias("member")).distinct()
+    touched = proposed.select("token", "group").distinct()
+    members = entries.where("leads").join(touched, ["token", "group"]).select("group", "node", "text_key", F.lit(True).alias("member")).distinct()
+    return members.unionByName(asking)
 
 
-def linked(members: list[np.ndarray], queries: list[np.ndarray], percent: int, inside: bool) -> list[tuple[int, int]]:
-    """Links of one group as pairs of positions; those of queries follow those of members.
+def linked(members: dict[int, np.ndarray], queries: dict[int, np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between queries and the members of one group, both given as sets by node.
 
-    With ``inside``, members are compared with each other too.  Of several links to members that are
-    linked already, one is given.
+    Of several links to members that are connected already, one is given.
     """
-    tokens = np.concatenate(members)
-    owners = np.repeat(np.arange(len(members)), [len(m) for m in members])
+    nodes, sizes = list(members), np.array([len(m) for m in members.values()])
+    tokens, owners = np.concatenate(list(members.values())), np.repeat(np.arange(len(nodes)), sizes)
     order = np.argsort(tokens, kind="stable")
-    tokens, owners, sizes = tokens[order], owners[order], np.array([len(m) for m in members])
-    root = list(range(len(members)))
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
+    tokens, owners = tokens[order], owners[order]
+    root = np.arange(len(nodes))
     links = []
-    for i, own in enumerate([*(members if inside else []), *queries], 0 if inside else len(members)):
+    for node, own in queries.items():
         first, last = np.searchsorted(tokens, own, "left"), np.searchsorted(tokens, own, "right")
         counts = last - first
         if np.count_nonzero(counts) * 100 < percent * len(own):
             continue  # the group's tokens together don't cover enough of this set
         places = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        common = np.bincount(owners[places], minlength=len(members))
-        met = set()
-        for j in np.flatnonzero(common * 100 >= percent * (sizes + len(own) - common)):
-            if i != j and (part := top(int(j))) not in met and not (i < len(members) and part == top(i)):
-                links.append((i, int(j)))
-                met.add(part)
-                if i < len(members):
-                    root[part] = top(i)
+        common = np.bincount(owners[places], minlength=len(nodes))
+        similar = np.flatnonzero(common * 100 >= percent * (sizes + len(own) - common))
+        similar = similar[[nodes[i] != node for i in similar]]
+        if len(similar):
+            parts, firsts = np.unique(root[similar], return_index=True)
+            links += [(node, nodes[i]) for i in similar[firsts]]
+            root[np.isin(root, parts)] = parts[0]
     return links
 
 
 def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between different sets, enough to join every component."""
     sets = described.where("node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("top", "n_shingles", "text_key")])
-    groups = _grouped(sets).checkpoint()
-    queries = proposed_groups(described, groups, percent).join(groups.select("node", "text_key"), "node").checkpoint()
-    asked = queries.groupBy("group").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
-    several = groups.groupBy("group").count().where("count > 1").select("group", F.lit(1).cast("long").alias("blocks"))
-    opened = asked.unionByName(several).groupBy("group").agg(F.max("blocks").alias("blocks"))
-    members = groups.select("group", "node", "text_key").join(opened, "group")
-    members = members.select("group", "node", "text_key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("member"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
-    others = queries.join(opened, "group").select("group", "node", "text_key", block, F.lit(False).alias("member"))
-    wanted = members.unionByName(others).checkpoint()
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(wanted.select("text_key").distinct(), "text_key", "left_semi")
-
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["member", "node"], ascending=[False, True])
-        found = [shingle_set(t, words) for t in rows["text"]]
-        count = int(rows["member"].sum())
-        pairs = linked(found[:count], found[count:], percent, inside=key[1] == 0)
-        nodes = rows["node"].to_numpy()
-        return pd.DataFrame({"a": [nodes[i] for i, _ in pairs], "b": [nodes[j] for _, j in pairs]}, dtype="int64")
-
-    with_text = wanted.join(texts.dropDuplicates(["text_key"]), "text_key").drop("text_key")
+    wanted = comparisons(described, _grouped(sets).checkpoint(), percent).checkpoint()
+    blocks = wanted.where("not member").groupBy("group").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    spread = wanted.join(blocks, "group").withColumn("block", F.explode(F.when(F.col("member"), every).otherwise(own)))
+    rows = spread.groupBy("group", "block", "node", "text_key").agg(F.max("member").alias("member"), F.min("member").alias("only_member"))
+
+    keys = wanted.select(F.col("text_key").alias("key")).distinct()
+    texts = docs.select(F.xxhash64("text").alias("key"), "text")
+    texts = with_possibly_present(texts, hit_bits(keys)).where("possibly_present").select(F.col("key").alias("text_key"), "text")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("node")
+        found = {n: shingle_set(t, words) for n, t in zip(rows["node"], rows["text"])}
+        members = {n: found[n] for n in rows["node"][rows["member"]]}
+        pairs = linked(members, {n: found[n] for n in rows["node"][~rows["only_member"]]}, percent)
+        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+
+    with_text = rows.join(texts.dropDuplicates(["text_key"]), "text_key").drop("text_key")
     return with_text.groupBy("group", "block").applyInPandas(compare, "a long, b long")
 
 
