@@ -173,15 +173,32 @@ def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: in
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
     texts = with_possibly_present(texts, hit_bits(keys)).where("possibly_present").select(F.col("key").alias("text_key"), "text")
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node")
-        found = {n: shingle_set(t, words) for n, t in zip(rows["node"], rows["text"])}
-        members = {n: found[n] for n in rows["node"][rows["member"]]}
-        pairs = linked(members, {n: found[n] for n in rows["node"][~rows["only_member"]]}, percent)
-        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
-
-    with_text = rows.join(texts.dropDuplicates(["text_key"]), "text_key").drop("text_key")
-    return with_text.groupBy("group", "block").applyInPandas(compare, "a long, b long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare one group after the other; its rows follow each other."""
+        links, current, members, queries = [], None, {}, {}
+        for batch in batches:
+            for group, part, node, member, only_member, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if (group, part) != current:
+                    if members and queries:
+                        links += linked(members, queries, percent)
+                    current, members, queries = (group, part), {}, {}
+                tokens = shingle_set(text, words)
+                if member:
+                    members[node] = tokens
+                if not only_member:
+                    queries[node] = tokens
+            yield as_batch(links)
+            links = []
+        if members and queries:
+            yield as_batch(linked(members, queries, percent))
+
+    def as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+        ends = [pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays(ends, names=["a", "b"])
+
+    with_text = rows.join(texts.dropDuplicates(["text_key"]), "text_key")
+    with_text = with_text.select("group", "block", "node", "member", "only_member", "text")
+    return with_text.repartition("group", "block").sortWithinPartitions("group", "block", "node").mapInArrow(compare, "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
