@@ -75,7 +75,8 @@ def update_store(
 
     The backfill outcome is checkpointed once (to ``spark.checkpoint.dir``) and
     feeds both the issues file and the new store, so pages are parsed once and
-    a lost executor never forces the whole parse to run again.
+    a lost executor never forces the whole parse to run again.  The returned
+    store is the new one, read back.
     """
     store = read_case_store(store_csv.read_store_text(spark, store_path))
     rng = resolve_run(high_water_date(store), as_of, start, end)
@@ -86,6 +87,7 @@ def update_store(
     added = cases_of(outcomes)
     new_store = append_cases(store, added, skip_existing)
     store_csv.replace_store(spark, new_store, store_path)
+    new_store = read_case_store(store_csv.read_store_text(spark, store_path))
     return RunResult(new_store, issues_of(outcomes), added, rng)
 
 

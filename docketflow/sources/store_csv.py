@@ -75,6 +75,12 @@ def _previous_copies(spark: SparkSession, path: str) -> list[str]:
     )
 
 
+def _next_copy_number(spark: SparkSession, path: str) -> int:
+    """One more than the highest number of a copy that an interrupted run left."""
+    numbers = [name.rpartition(".old-")[2].partition("-")[0] for name in _previous_copies(spark, path)]
+    return 1 + max((int(n) for n in numbers if n.isdigit()), default=0)
+
+
 def to_csv_frame(cases: DataFrame) -> DataFrame:
     """Case rows as text under the store headers; dates as ``yyyy-MM-dd``."""
     cols = []
@@ -109,7 +115,8 @@ def replace_store(spark: SparkSession, cases: DataFrame, path: str) -> None:
     """Replace the store at ``path`` with ``cases`` without ever losing the old store.
 
     1. write the new store completely beside the old one;
-    2. move the old store aside under a name made by this run;
+    2. move the old store aside under the next higher number, so that after
+       any number of interrupted runs the last copy is the latest store;
     3. move the new store in;
     4. delete the old copy.
 
@@ -120,7 +127,7 @@ def replace_store(spark: SparkSession, cases: DataFrame, path: str) -> None:
     """
     token = uuid.uuid4().hex[:12]
     staging = f"{path}.staging-{token}"
-    aside = f"{path}.old-{token}"
+    aside = f"{path}.old-{_next_copy_number(spark, path):08d}-{token}"
     write_store_csv(cases, staging)
     had_store = path_exists(spark, path)
     if had_store:

@@ -94,7 +94,9 @@ def ingest_batch(
 ) -> None:
     """Add the linked cases of a batch of listing pages to the store.
 
-    Each linked case takes its newest case page (``newest_pages``); cases the
+    Each linked case takes its newest case page (``newest_pages``).  Where the
+    pages of several listed numbers show the same case, the page of the first
+    number counts; cases the
     store already holds are skipped, so replaying a batch adds nothing.  The
     batch's issues are written once under the batch id; a replay keeps them.
     """
@@ -116,7 +118,10 @@ def ingest_batch(
         F.col("listed_case").alias("case_id"), "reason"
     )
     store_csv.write_once(issues, f"{issues_dir}/batch={batch_id}")
-    added = outcomes.where(F.col("reason").isNull()).select(*schema.CASE_COLUMNS)
+    records = outcomes.where(F.col("reason").isNull()).groupBy("case_number").agg(
+        F.min_by(F.struct(*schema.CASE_COLUMNS), "listed_case").alias("case")
+    )
+    added = records.select("case.*")
     added = added.join(stored.withColumnRenamed("listed_case", "case_number"), "case_number", "left_anti")
     store_csv.replace_store(spark, store.unionByName(added), store_path)
 

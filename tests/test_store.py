@@ -150,3 +150,31 @@ def test_refresh_fills_stamps_and_is_idempotent(spark):
     ]
     twice = rf.refresh_open_cases(once, pages, as_of)
     assert sorted(twice.collect(), key=str) == sorted(once.collect(), key=str)
+
+
+def test_latest_store_is_read_after_repeated_interruptions(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/store"
+
+    def version(day):
+        return spark.createDataFrame([(f"case {day}",)], "case_number string").select(
+            *[F.col(c) if c == "case_number" else F.lit(None).cast("string").alias(c) for c in schema.CASE_COLUMNS]
+        )
+
+    store_csv.replace_store(spark, version(1), path)
+    for day in range(2, 8):
+        # The run stops before it deletes the old copy; the next one stops between the two moves.
+        with monkeypatch.context() as stopped:
+            stopped.setattr(store_csv, "_delete_own", lambda *a: None)
+            store_csv.replace_store(spark, version(day), path)
+    move, moves = store_csv._rename, []
+
+    def stop_at_second(session, src, dst):
+        moves.append(src)
+        if len(moves) == 2:
+            raise OSError("stopped")
+        move(session, src, dst)
+
+    monkeypatch.setattr(store_csv, "_rename", stop_at_second)
+    with pytest.raises(OSError, match="stopped"):
+        store_csv.replace_store(spark, version(8), path)
+    assert store_csv.read_store_text(spark, path).first()[0] == "case 7"
