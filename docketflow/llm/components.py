@@ -13,7 +13,8 @@ def components(links: DataFrame) -> DataFrame:
     takes the smallest label around it, then that label's own label, so long chains shrink by half; the
     number of rounds grows with the logarithm of the longest chain.  Labels are checkpointed each round.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    there, back = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = links.select(F.explode(F.array(there, back)).alias("link")).select("link.*").distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("component")).checkpoint()
     while True:
         around = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
