@@ -13,6 +13,8 @@ How the pieces stay small:
   similarity always share one of these (the prefix filter), so no link is lost.  Any fixed order of
   tokens gives right results; putting frequent ones last keeps a passage that many texts share from
   proposing them to each other.
+* A token counts only where it can be the first that two similar sets share: the later it comes in a
+  set, the less of the set is left to share, and the smaller a similar set must be.
 * Equal sets are compared once, and links are reported only as far as they join components.
 """
 
@@ -73,17 +75,16 @@ def _rarest_first(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -
 def token_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """One row per document with what the join needs to know of its set.
 
-    ``node`` names the set (a digest of its tokens; null if empty), ``top`` is its highest token,
-    ``rare`` its rarest tokens that a similar set must share, and ``leading`` says how many of these are
-    enough to be found by a set that is as large or larger.
+    ``node`` names the set (a digest of its tokens; null if empty), ``top`` is its highest token, and
+    ``rare`` its rarest tokens, rarest first, of which a similar set must share one.
     """
     frequent = frequent_tokens(docs, words)
-    fields = "text_key long, n_shingles long, node long, top long, leading int, rare array<long>"
+    fields = "text_key long, n_shingles long, node long, top long, rare array<long>"
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(fields).fields])
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, tops, leading, rare = [], [], [], [], []
+            sizes, nodes, tops, rare = [], [], [], []
             for text in batch.column(2):
                 tokens = shingle_set(text.as_py(), words)
                 n = len(tokens)
@@ -91,10 +92,8 @@ def token_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 digest = pd.util.hash_array(tokens) * (2 * np.arange(n, dtype=np.uint64) + np.uint64(1))
                 nodes.append(int(digest.sum().view(np.int64)) if n else None)
                 tops.append(int(tokens[-1].view(np.int64)) if n else None)
-                leading.append(n + (-2 * percent * n // (100 + percent)) + 1 if n else 0)
                 rare.append(_rarest_first(tokens, frequent)[: n + (-percent * n // 100) + 1].view(np.int64) if n else [])
-            made = [sizes, nodes, tops, pa.array(leading, pa.int32()), pa.array(rare, pa.list_(pa.int64()))]
-            made = [m if isinstance(m, pa.Array) else pa.array(m, pa.int64()) for m in made]
+            made = [*(pa.array(m, pa.int64()) for m in (sizes, nodes, tops)), pa.array(rare, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *made], names=schema.names)
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(described, schema)
@@ -115,20 +114,26 @@ def comparisons(described: DataFrame, groups: DataFrame, percent: int) -> DataFr
     tokens occur in one set only; they leave after the one shuffle that all rare tokens go through,
     so this carries no more than token and set.
     """
-    tokens = described.select("node", "leading", F.posexplode("rare").alias("place", "token"))
-    tokens = tokens.select("token", "node", (F.col("place") < F.col("leading")).alias("leads"))
+    tokens = described.select("node", "n_shingles", F.posexplode("rare").alias("place", "token"))
+    # The size up to which a set can be similar if this is the first token that both share.
+    reach = F.floor((F.col("n_shingles") - F.col("place")) * (100 + percent) / percent) - F.col("n_shingles")
+    tokens = tokens.select("token", "node", reach.cast("int").alias("reach"))
     same_token = Window.partitionBy("token")
     shared = tokens.withColumns({"low": F.min("node").over(same_token), "high": F.max("node").over(same_token)}).where("low != high")
-    entries = shared.select("token", "node", "leads").distinct().join(groups, "node").checkpoint()
-    matrix = entries.where("leads").groupBy("token", F.col("group").alias("other")).agg(
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("node").alias("first"), F.max("node").alias("last")
+    entries = shared.select("token", "node", "reach").distinct().join(groups, "node").checkpoint()
+    # Of two similar sets the larger one asks, so members are found by tokens that reach their own size.
+    leading = entries.where("reach >= n_shingles")
+    matrix = leading.groupBy("token", F.col("group").alias("other")).agg(
+        F.min("n_shingles").alias("least"), F.max("reach").alias("most"), F.min("node").alias("first"), F.max("node").alias("last")
     )
     another = (F.col("first") != F.col("node")) | (F.col("last") != F.col("node"))
-    fits = another & (F.col("least") <= F.col("n_shingles")) & (F.col("most") * 100 >= F.col("n_shingles") * percent)
-    proposed = entries.join(matrix, "token").where(fits).select("token", "node", "text_key", F.col("other").alias("group")).checkpoint()
+    fits = another & (F.col("least") <= F.least("n_shingles", "reach")) & (F.col("most") >= F.col("n_shingles"))
+    proposed = entries.join(matrix, "token").where(fits)
+    proposed = proposed.select("token", "node", "text_key", "n_shingles", "reach", F.col("other").alias("group")).checkpoint()
     asking = proposed.select("group", "node", "text_key", F.lit(False).alias("member")).distinct()
-    touched = proposed.select("token", "group").distinct()
-    members = entries.where("leads").join(touched, ["token", "group"]).select("group", "node", "text_key", F.lit(True).alias("member")).distinct()
+    asked = proposed.groupBy("token", "group").agg(F.min("n_shingles").alias("smallest"), F.max("reach").alias("farthest"))
+    members = leading.join(asked, ["token", "group"]).where("reach >= smallest and n_shingles <= farthest")
+    members = members.select("group", "node", "text_key", F.lit(True).alias("member")).distinct()
     return members.unionByName(asking)
 
 
