@@ -15,11 +15,13 @@ How the pieces stay small:
   proposing them to each other.
 * A token counts only where it can be the first that two similar sets share: the later it comes in a
   set, the less of the set is left to share, and the smaller a similar set must be.
+* Only texts with a comparison ahead are shuffled, compressed.
 * Equal sets are compared once, and links are reported only as far as they join components.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -164,6 +166,13 @@ def linked(members: dict[int, np.ndarray], queries: dict[int, np.ndarray], perce
     return links
 
 
+def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The second column's bytes compressed, to shuffle less."""
+    for batch in batches:
+        packed = pa.array([zlib.compress(value.as_py()) for value in batch.column(1)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), packed], names=["text_key", "packed"])
+
+
 def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between different sets, enough to join every component."""
     sets = described.where("node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("top", "n_shingles", "text_key")])
@@ -176,18 +185,19 @@ def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: in
 
     keys = wanted.select(F.col("text_key").alias("key")).distinct()
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
-    texts = with_possibly_present(texts, hit_bits(keys)).where("possibly_present").select(F.col("key").alias("text_key"), "text")
+    texts = with_possibly_present(texts, hit_bits(keys)).where("possibly_present and text is not null")
+    texts = texts.select("key", F.col("text").cast("binary")).mapInArrow(compressed, "text_key long, packed binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare one group after the other; its rows follow each other."""
         links, current, members, queries = [], None, {}, {}
         for batch in batches:
-            for group, part, node, member, only_member, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for group, part, node, member, only_member, packed in zip(*(c.to_pylist() for c in batch.columns)):
                 if (group, part) != current:
                     if members and queries:
                         links += linked(members, queries, percent)
                     current, members, queries = (group, part), {}, {}
-                tokens = shingle_set(text, words)
+                tokens = shingle_set(zlib.decompress(packed).decode("utf-8", "surrogatepass"), words)
                 if member:
                     members[node] = tokens
                 if not only_member:
@@ -202,7 +212,7 @@ def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: in
         return pa.RecordBatch.from_arrays(ends, names=["a", "b"])
 
     with_text = rows.join(texts.dropDuplicates(["text_key"]), "text_key")
-    with_text = with_text.select("group", "block", "node", "member", "only_member", "text")
+    with_text = with_text.select("group", "block", "node", "member", "only_member", "packed")
     return with_text.repartition("group", "block").sortWithinPartitions("group", "block", "node").mapInArrow(compare, "a long, b long")
 
 
