@@ -26,7 +26,7 @@ from docketflow.operators import listing, ranges, store
 from docketflow.plans import backfill as bf
 from docketflow.plans import incremental as inc
 from docketflow.plans import refresh as rf
-from docketflow.plans import reports
+from docketflow.plans import reports, validation
 from docketflow.session import checkpoint_dir, run_dir
 from docketflow.sources import store_csv, tables
 from docketflow.streaming import jobs as streams
@@ -382,10 +382,13 @@ def store_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_case_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each raw store row with the reason to set it aside, if any."""
-    return store.validate_case_store(tables.raw_store(spark, tables_dir)).select(
-        "case_number", "case_id", "reason"
-    )
+    """Each raw store row with the reason to set it aside, if any.
+
+    The usable rows and the rows set aside are written apart under this run's folder.
+    """
+    validated = store.validate_case_store(tables.raw_store(spark, tables_dir))
+    validation.write_apart(validated, run_dir(spark, "validate_case_store"))
+    return validated.select("case_number", "case_id", "reason")
 
 
 def assign_windows(spark: SparkSession, tables_dir: str, origin: dt.date = ASSIGN_ORIGIN) -> DataFrame:
@@ -543,15 +546,17 @@ def append_new_cases_only(
 
 
 def missed_by_high_water_mark(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Parsed eviction cases at or before the store's latest date that it lacks."""
+    """Parsed eviction cases at or before the store's latest date that it lacks.
+
+    An ``as_of`` before that date raises ``RangeError``, as a backfill does.
+    """
     cases = _store(spark, tables_dir)
     hw = store.high_water_date(cases)
     d = run_dates(spark, tables_dir)
-    as_of = as_of or d.as_of
     if hw is None or hw < d.start:
         return spark.createDataFrame([], "case_number string, filed_date date")
     lp, pages = _pages(spark, tables_dir)
-    new = bf.cases_of(bf.backfill_outcomes(lp, pages, d.start, hw, max(as_of, hw)))
+    new = bf.cases_of(bf.backfill_outcomes(lp, pages, d.start, hw, as_of or max(d.as_of, hw)))
     stored = cases.where(F.col("case_number").isNotNull()).select("case_number")
     return new.join(stored, "case_number", "left_anti").select("case_number", "filed_date")
 
@@ -605,14 +610,18 @@ def extract_disposition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_open_cases(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """The store with open cases refreshed from their newest pages."""
+    """Refresh open cases from their newest pages and replace the store; the new store read back."""
     as_of = _as_of(spark, tables_dir, as_of)
-    return rf.refresh_open_cases(_store(spark, tables_dir), tables.case_pages(spark, tables_dir), as_of)
+    _, path = _seed_store(spark, tables_dir, "refresh_open_cases")
+    pages = tables.case_pages(spark, tables_dir)
+    store_csv.replace_store(spark, rf.refresh_open_cases(_read_back(spark, path), pages, as_of), path)
+    return _read_back(spark, path)
 
 
 def apply_dispositions(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Found dispositions set on every stored row of their case, checked cases stamped."""
-    return refresh_open_cases(spark, tables_dir, as_of)
+    as_of = _as_of(spark, tables_dir, as_of)
+    return rf.refresh_open_cases(_store(spark, tables_dir), tables.case_pages(spark, tables_dir), as_of)
 
 
 def stale_dispositions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -176,10 +176,8 @@ def landlord_filing_counts(cases: DataFrame) -> DataFrame:
     return latest.groupBy(
         "plaintiff_name", F.year("filed_date").cast("int").alias("filing_year")
     ).agg(
-        F.count_distinct("case_number").alias("cases"),
-        F.count_distinct(F.when(F.col("disposition").isNull(), F.col("case_number"))).alias(
-            "still_open"
-        ),
+        F.count("case_number").alias("cases"),
+        F.count(F.when(F.col("disposition").isNull(), F.col("case_number"))).alias("still_open"),
     )
 
 

@@ -64,16 +64,21 @@ def retry_candidates(listing_pages: DataFrame, case_pages: DataFrame) -> DataFra
 
 
 def party_roster(case_pages: DataFrame) -> DataFrame:
-    """Every party of the newest usable page of each case, each with their own attorney."""
+    """Every party of the newest usable page of each case, each with their own attorney.
+
+    A page without a party table is not usable, so it never hides an older page that has one.
+    """
     pages = cp.with_sections(case_pages, "parties").select(
         "page_id",
         "case_number",
         "fetched_at",
         "fetch_status",
+        F.col("parties_section").isNotNull().alias("has_parties"),
         cp.party_array_of("parties_section").alias("parties"),
     )
     usable = pages.where(
         (F.col("fetch_status") == F.lit("ok"))
+        & F.col("has_parties")
         & ~F.exists("parties", lambda p: p["n_cells"] < 3)
     )
     newest = latest_capture(usable, ["case_number"])
@@ -279,7 +284,7 @@ PARTY_ROSTER_SQL = f"""
 WITH {cp.SQL_PAGE_ROWS},
 usable AS (
     SELECT s.page_id, s.case_number FROM sections s
-    WHERE s.fetch_status = 'ok'
+    WHERE s.fetch_status = 'ok' AND s.party_body IS NOT NULL
       AND NOT EXISTS (SELECT 1 FROM parties x WHERE x.page_id = s.page_id AND x.n_cells < 3)
     QUALIFY row_number() OVER (PARTITION BY s.case_number ORDER BY s.fetched_at DESC, s.page_id DESC) = 1)
 SELECT u.case_number, u.page_id, p.pos, p.name, p.address, p.role, nullif(p.attorney, '') AS attorney,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docketflow import schema
 from docketflow.operators import store
 from docketflow.plans import refresh as rf
+from docketflow.plans import validation
 from docketflow.sources import store_csv
 from tests import pages as P
 
@@ -85,6 +86,22 @@ def test_store_moved_aside_is_still_read(spark, scratch_dir):
     assert got == ["CV1"]
 
 
+def test_set_aside_rows_are_written_apart(spark, scratch_dir):
+    raw = spark.createDataFrame(
+        [("CV1", "2022-06-06", None), ("CV2", "June", None), (" ", None, None), (None, None, "X9")],
+        "case_number string, filed_date string, case_id string",
+    )
+    usable, aside = validation.write_apart(store.validate_case_store(raw), scratch_dir)
+    kept = store.read_case_store(store_csv.read_store_text(spark, usable)).collect()
+    assert [(r.case_number, r.filed_date) for r in kept] == [("CV1", D)]
+    rest = spark.read.options(**store_csv.CSV_READ).csv(aside).collect()
+    assert sorted((r.reason, r.case_number, r.filed_date, r.case_id) for r in rest) == [
+        ("bad_filed_date", "CV2", "June", None),
+        ("legacy_issue_row", None, None, "X9"),
+        ("no_case_number", " ", None, None),
+    ]
+
+
 def test_append_keeps_duplicates_unless_skipping(spark):
     old = cases_df(spark, [case("CV1"), case("CV1")])
     new = cases_df(spark, [case("CV1"), case("CV2")])
