@@ -17,6 +17,7 @@ How the pieces stay small:
   set, the less of the set is left to share, and the smaller a similar set must be.
 * Only texts with a comparison ahead are shuffled, compressed.
 * Equal sets are compared once, and links are reported only as far as they join components.
+* A set asks one group first, and others only if they hold sets that it is not yet connected with.
 """
 
 from __future__ import annotations
@@ -173,17 +174,19 @@ def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), packed], names=["text_key", "packed"])
 
 
-def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between different sets, enough to join every component."""
-    sets = described.where("node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("top", "n_shingles", "text_key")])
-    wanted = comparisons(described, _grouped(sets).checkpoint(), percent).checkpoint()
+def group_links(docs: DataFrame, wanted: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that the given comparisons find, enough to join what they connect.
+
+    ``wanted`` has the rows of ``comparisons``; members of groups that no set asks are ignored.
+    """
     blocks = wanted.where("not member").groupBy("group").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
     own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     spread = wanted.join(blocks, "group").withColumn("block", F.explode(F.when(F.col("member"), every).otherwise(own)))
     rows = spread.groupBy("group", "block", "node", "text_key").agg(F.max("member").alias("member"), F.min("member").alias("only_member"))
+    rows = rows.checkpoint()
 
-    keys = wanted.select(F.col("text_key").alias("key")).distinct()
+    keys = rows.select(F.col("text_key").alias("key")).distinct()
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
     texts = with_possibly_present(texts, hit_bits(keys)).where("possibly_present and text is not null")
     texts = texts.select("key", F.col("text").cast("binary")).mapInArrow(compressed, "text_key long, packed binary")
@@ -216,6 +219,26 @@ def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: in
     return with_text.repartition("group", "block").sortWithinPartitions("group", "block", "node").mapInArrow(compare, "a long, b long")
 
 
+def similar_components(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
+    """The component (``node``, ``component``) of every set that is similar to another one.
+
+    Each set first asks one group only.  Of the other comparisons, those remain whose group holds a set
+    that is not yet connected with the one that asks; thousands of near copies of one text, which
+    all fit each other's groups, are thus connected without comparing each with every group.
+    """
+    sets = described.where("node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("top", "n_shingles", "text_key")])
+    asked = F.when(~F.col("member"), F.col("group"))
+    wanted = comparisons(described, _grouped(sets).checkpoint(), percent)
+    wanted = wanted.withColumn("first", asked.eqNullSafe(F.min(asked).over(Window.partitionBy("node")))).checkpoint()
+    labels = components(group_links(docs, wanted.where("member or first").drop("first"), words, percent))
+
+    placed = wanted.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    held = placed.where("member").groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = placed.join(held, "group").where("member or (not first and (low != component or high != component))")
+    links = group_links(docs, apart.select("group", "node", "text_key", "member").checkpoint(), words, percent)
+    return components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Documents that near copies connect, directly or through others.
 
@@ -230,7 +253,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     checkpoint_dir(docs.sparkSession)
     percent = round(100 * similarity)
     described = token_sets(docs, words, percent).checkpoint()
-    labels = components(similar_links(docs, described, words, percent))
+    labels = similar_components(docs, described, words, percent)
     placed = described.select("doc_id", "n_shingles", "text_key", "node").join(labels, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
