@@ -29,7 +29,7 @@ KINDS = [*PATTERNS, "term"]
 NEEDED = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": "\\+[0-9]"}
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
 
-#: A value must occur in so many different texts, and a word beside it in as many, to be judged.
+#: A word must stand beside a value in so many different texts, or in half of all that hold the value.
 SUPPORT = 5
 #: From this share of a value's information content on, a word gives the value away.
 DISCLOSURE = 0.95
@@ -94,18 +94,19 @@ def disclosing_terms(texts: DataFrame, values: DataFrame) -> DataFrame:
     (``text_key``, ``value``).  Returns ``text_key`` and ``terms``.  Copies of a text count once as
     evidence that word and value belong together, but each time they show the word elsewhere.
     """
-    shared = values.groupBy("value").agg(F.count("*").alias("value_texts")).where(F.col("value_texts") >= SUPPORT)
-    holders = values.join(shared, "value").checkpoint()
+    # Values that stand in the same texts have the same words, so they are judged as one.
+    together_in = values.groupBy("value").agg(F.count("*").alias("value_texts"), F.bit_xor("text_key").alias("held_by"))
+    holders = values.join(together_in, "value").select("text_key", "held_by", "value_texts").distinct().checkpoint()
     held = texts.join(holders.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
     beside = held.select("text_key", F.explode(_terms(F.col("text"))).alias("term")).join(holders, "text_key")
-    pairs = beside.groupBy("value", "term").agg(F.count("*").alias("together"), F.first("value_texts").alias("value_texts"))
-    pairs = pairs.where(F.col("together") >= SUPPORT)
+    pairs = beside.groupBy("held_by", "value_texts", "term").agg(F.count("*").alias("together"))
+    pairs = pairs.where((F.col("together") >= SUPPORT) | (2 * F.col("together") >= F.col("value_texts")))
     everywhere = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("term_texts"))
     total = F.lit(texts.count())
     information = F.log(total / F.col("value_texts"))
     mutual = F.log(total * F.col("together") / (F.col("term_texts") * F.col("value_texts")))
-    telling = pairs.join(everywhere, "term").where((information > 0) & (mutual >= DISCLOSURE * information)).select("value", "term")
-    return beside.join(telling, ["value", "term"]).groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    telling = pairs.join(everywhere, "term").where((information > 0) & (mutual >= DISCLOSURE * information)).select("held_by", "value_texts", "term")
+    return beside.join(telling, ["held_by", "value_texts", "term"]).groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -51,6 +51,18 @@ def test_telling_words_are_marked_only_beside_the_value(make_docs):
     assert clean[100] == rows[8][1] and clean[200] == "write to [EMAIL]"
 
 
+def test_values_in_few_texts_have_telling_words_too(make_docs):
+    # People and addresses made up for the test.
+    rows = [(i, f"somebody wrote about number{'abcdefghij'[i % 10]} again, part {i}") for i in range(60)]
+    rows += [(100, "Zimtstern wrote from jo@example.org again, call +49 30 1234567")]
+    rows += [(200 + i, f"Mandelkern wrote from al@example.org about number{'abc'[i]}") for i in range(3)]
+    found = find_personal_data(make_docs(rows)).join(make_docs(rows).select("doc_id", "text"), "doc_id")
+    clean = {r.doc_id: r.clean for r in found.select("doc_id", sanitised(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    assert clean[100] == "[TERM] wrote from [EMAIL] again, [TERM] [PHONE]"
+    assert clean[201] == "[TERM] wrote from [EMAIL] about numberb"
+    assert clean[0] == rows[0][1]
+
+
 def test_empty_table_and_repeated_rows(make_docs):
     assert find_personal_data(make_docs([])).count() == 0
     assert find_personal_data(make_docs([(1, "a@b.cd"), (1, "a@b.cd"), (None, "a@b.cd")])).count() == 3
