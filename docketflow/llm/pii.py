@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketflow.llm.exact_copies import hit_bits, with_possibly_present
 from docketflow.session import checkpoint_dir
 
 #: Kinds in the order in which spans with the same start are listed, and their patterns.  The patterns
@@ -87,13 +88,20 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(TERM), F.lit(0)))
 
 
+def _different(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row per different text; only those that are possibly repeated are shuffled."""
+    rows = with_possibly_present(texts.withColumn("key", F.col("text_key")), hit_bits(keys, least=2), "possibly_repeated")
+    return rows.where("not possibly_repeated").unionByName(rows.where("possibly_repeated").dropDuplicates(["text_key"]))
+
+
 def disclosing_terms(texts: DataFrame, values: DataFrame) -> DataFrame:
     """The words that give a protected value away, for each text that holds it.
 
     ``texts`` has ``text_key`` and ``text``, ``values`` one row per different text and value it holds
-    (``text_key``, ``value``).  Returns ``text_key`` and ``terms``.  Copies of a text count once as
-    evidence that word and value belong together, but each time they show the word elsewhere.
+    (``text_key``, ``value``).  Returns ``text_key`` and ``terms``.  Copies of a text count once, beside
+    the value and elsewhere.
     """
+    keys = texts.select(F.col("text_key").alias("key")).checkpoint()
     # Values that stand in the same texts have the same words, so they are judged as one.
     together_in = values.groupBy("value").agg(F.count("*").alias("value_texts"), F.bit_xor("text_key").alias("held_by"))
     holders = values.join(together_in, "value").select("text_key", "held_by", "value_texts").distinct().checkpoint()
@@ -101,8 +109,8 @@ def disclosing_terms(texts: DataFrame, values: DataFrame) -> DataFrame:
     beside = held.select("text_key", F.explode(_terms(F.col("text"))).alias("term")).join(holders, "text_key")
     pairs = beside.groupBy("held_by", "value_texts", "term").agg(F.count("*").alias("together"))
     pairs = pairs.where((F.col("together") >= SUPPORT) | (2 * F.col("together") >= F.col("value_texts")))
-    everywhere = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("term_texts"))
-    total = F.lit(texts.count())
+    everywhere = _different(texts, keys).select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("term_texts"))
+    total = F.lit(keys.distinct().count())
     information = F.log(total / F.col("value_texts"))
     mutual = F.log(total * F.col("together") / (F.col("term_texts") * F.col("value_texts")))
     telling = pairs.join(everywhere, "term").where((information > 0) & (mutual >= DISCLOSURE * information)).select("held_by", "value_texts", "term")

@@ -63,6 +63,15 @@ def test_values_in_few_texts_have_telling_words_too(make_docs):
     assert clean[0] == rows[0][1]
 
 
+def test_copies_of_a_text_do_not_hide_its_telling_words(make_docs):
+    # People and addresses made up for the test.
+    rows = [(i, f"somebody wrote from here about topic {i}") for i in range(60)]
+    rows += [(100 + i, f"Zimtstern wrote from jo@example.org about topic {i % 6}") for i in range(120)]
+    found = find_personal_data(make_docs(rows)).join(make_docs(rows).select("doc_id", "text"), "doc_id")
+    clean = {r.doc_id: r.clean for r in found.select("doc_id", sanitised(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    assert clean == {i: text.replace("Zimtstern", "[TERM]").replace("jo@example.org", "[EMAIL]") for i, text in rows}
+
+
 def test_empty_table_and_repeated_rows(make_docs):
     assert find_personal_data(make_docs([])).count() == 0
     assert find_personal_data(make_docs([(1, "a@b.cd"), (1, "a@b.cd"), (None, "a@b.cd")])).count() == 3
