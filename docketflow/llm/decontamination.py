@@ -1,9 +1,9 @@
 """Find documents that hold passages of benchmark items, with some words replaced or not.
 
 Spaced seeds: a mask covers eight words in a row and ignores some of them, so a hash over the others
-still agrees when an ignored word was replaced.  Hashes of the benchmark's words at every position are
-joined with those of the documents at every other position.  Each hit fixes how an item lies against a
-document; the words around it are then compared one by one, and only a long enough stretch with few
+still agrees when an ignored word was replaced.  Hashes at every position of the benchmark's
+items are joined with those at every position of the documents.  Each hit fixes how an item lies against
+a document; the words around it are then compared one by one, and only a long enough stretch with few
 differences counts.  All of it is DataFrame expressions; no Python runs in the tasks.
 """
 
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from docketflow.session import checkpoint_dir
 
-#: Each mask names the words of eight that are hashed.
-MASKS = ((0, 1, 3, 5, 7), (0, 2, 3, 4, 7), (1, 2, 4, 6, 7))
+#: Each mask names the words of eight that are hashed.  Wherever the words lie that a leak may have
+#: replaced, some mask ignores them at some position.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 7), (0, 1, 4, 6, 7), (2, 3, 4, 5, 7))
 SPAN = 8
-DOCUMENT_STEP = 2
 #: A leak is a stretch of so many words, or a whole shorter item, of which so many agree.
 PASSAGE_WORDS = 13
 SIMILARITY = 0.8
@@ -31,14 +31,14 @@ def word_codes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(codes: str, step: int) -> Column:
-    """Hashes under every mask at each step of the words, as (seed, at)."""
+def _seeds(codes: str) -> Column:
+    """Hashes under every mask at each position of the words, as (seed, at)."""
 
     def under_masks(at: Column) -> Column:
         hashed = [F.xxhash64(F.lit(m), *[F.get(codes, at + i) for i in mask]) for m, mask in enumerate(MASKS)]
         return F.array(*[F.struct(h.alias("seed"), at.alias("at")) for h in hashed])
 
-    starts = F.when(F.size(codes) >= SPAN, F.sequence(F.lit(0), F.size(codes) - SPAN, F.lit(step)))
+    starts = F.when(F.size(codes) >= SPAN, F.sequence(F.lit(0), F.size(codes) - SPAN))
     return F.flatten(F.transform(starts, under_masks))
 
 
@@ -60,12 +60,12 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     items = benchmark.select("item_id", word_codes(F.col("text")).alias("item_codes"))
-    wanted = items.select("item_id", F.explode(_seeds("item_codes", 1)).alias("s")).select("s.seed", "item_id", F.col("s.at").alias("item_at"))
+    wanted = items.select("item_id", F.explode(_seeds("item_codes")).alias("s")).select("s.seed", "item_id", F.col("s.at").alias("item_at"))
     wanted = wanted.distinct().checkpoint()
     if wanted.count() <= BROADCAST_HASHES:
         wanted = F.broadcast(wanted)
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
-    seeds = texts.select("text_key", word_codes(F.col("text")).alias("codes")).select("text_key", F.explode(_seeds("codes", DOCUMENT_STEP)).alias("s"))
+    seeds = texts.select("text_key", word_codes(F.col("text")).alias("codes")).select("text_key", F.explode(_seeds("codes")).alias("s"))
     hits = seeds.select("text_key", "s.seed", F.col("s.at").alias("at")).join(wanted, "seed")
     placed = hits.select("text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint()
 

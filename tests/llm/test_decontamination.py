@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,20 @@ def test_passages_with_replaced_words_are_found(make_docs, spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in rows} - {i for i, _ in leaks}
 
 
+def test_every_place_of_replaced_words_is_found(make_docs, spark):
+    replaced = {8: 1, 9: 1, 10: 2, 11: 2, 12: 2, 13: 2, 15: 2}
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in replaced}
+    rows, leaks = [], set()
+    for n, words in items.items():
+        for places in [(), *combinations(range(n), replaced[n])]:
+            passage = ["changed" if i in places else word for i, word in enumerate(words)]
+            for before in (["one"], ["one", "two"]):
+                leaks.add((len(rows), n))
+                rows.append((len(rows), " ".join([*before, *passage, "after"])))
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(make_docs(rows), benchmark).collect()} == leaks
+
+
 def test_empty_tables(make_docs, spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contaminated(make_docs([]), none).count() == 0
