@@ -109,6 +109,17 @@ def _grouped(sets: DataFrame) -> DataFrame:
     return sets.join(sizes, "top").withColumn("group", F.xxhash64("top", part)).drop("top", "parts")
 
 
+def rare_tokens(described: DataFrame, percent: int) -> DataFrame:
+    """Each set's rare tokens once, however many documents have the set: ``token``, ``node`` and ``reach``.
+
+    ``reach`` is the size up to which a set can be similar if this is the first token that both share.
+    """
+    sets = described.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("rare").alias("rare"))
+    tokens = sets.select("node", "n_shingles", F.posexplode("rare").alias("place", "token"))
+    reach = F.floor((F.col("n_shingles") - F.col("place")) * (100 + percent) / percent) - F.col("n_shingles")
+    return tokens.select("token", "node", reach.cast("int").alias("reach"))
+
+
 def comparisons(described: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Which sets must be compared with which groups.
 
@@ -117,13 +128,10 @@ def comparisons(described: DataFrame, groups: DataFrame, percent: int) -> DataFr
     tokens occur in one set only; they leave after the one shuffle that all rare tokens go through,
     so this carries no more than token and set.
     """
-    tokens = described.select("node", "n_shingles", F.posexplode("rare").alias("place", "token"))
-    # The size up to which a set can be similar if this is the first token that both share.
-    reach = F.floor((F.col("n_shingles") - F.col("place")) * (100 + percent) / percent) - F.col("n_shingles")
-    tokens = tokens.select("token", "node", reach.cast("int").alias("reach"))
+    tokens = rare_tokens(described, percent)
     same_token = Window.partitionBy("token")
     shared = tokens.withColumns({"low": F.min("node").over(same_token), "high": F.max("node").over(same_token)}).where("low != high")
-    entries = shared.select("token", "node", "reach").distinct().join(groups, "node").checkpoint()
+    entries = shared.select("token", "node", "reach").join(groups, "node").checkpoint()
     # Of two similar sets the larger one asks, so members are found by tokens that reach their own size.
     leading = entries.where("reach >= n_shingles")
     matrix = leading.groupBy("token", F.col("group").alias("other")).agg(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketflow.llm.components import components
-from docketflow.llm.near_copies import near_copy_groups, without_near_copies
+from docketflow.llm.near_copies import near_copy_groups, rare_tokens, token_sets, without_near_copies
 
 
 def shingles(text, words):
@@ -78,6 +78,12 @@ def test_repeated_rows_null_ids_and_empty_table(make_docs):
     assert sorted((r.doc_id or 0, r.text) for r in without_near_copies(docs).collect()) == [(0, ""), (0, "c"), (1, "a b")]
 
 
+def test_copies_bring_their_tokens_once(make_docs):
+    docs = make_docs([(i, "one two three four five six seven") for i in range(50)] + [(99, "")])
+    tokens = rare_tokens(token_sets(docs, 5, 80), 80)
+    assert 0 < tokens.count() == tokens.select("token").distinct().count()
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(0, 300)] + [(1000 + i, 999) for i in range(200)] + [(5, 5)]
     found = defaultdict(set)
