@@ -1,9 +1,10 @@
 """Near copies of texts: an exact Jaccard join over word shingles with a token-group matrix.
 
 Texts are sets of shingles (the tokens).  Similar sets are put into small groups, and the matrix says
-which tokens occur in which group.  A set can only be similar to a member of a group if the group's
-tokens, taken together, cover enough of it; so each set is compared with the few groups that pass this
-bound, not with all others.
+which rare tokens occur in which group.  A set asks the groups with which it shares a rare token and that
+hold sets of a fitting size, not all others.  It can only be similar to a member if the group's tokens,
+taken together, cover enough of it; this is tested once the texts are at hand, before single members are
+compared.
 
 How the pieces stay small:
 
