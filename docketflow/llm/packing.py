@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,6 +28,9 @@ END_OF_DOCUMENT = 0
 ROWS_PER_BATCH = 4000
 #: How the byte-level tokeniser cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space longer than this is tokenised apart from the rest of the text.
+LONGEST_SPACE = 100_000
+LONG_SPACE = regex.compile(rf"\p{{White_Space}}{{{LONGEST_SPACE},}}")
 
 
 def _byte_characters() -> dict[str, int]:
@@ -51,6 +55,30 @@ def byte_level_encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _whole_piece_encoding(definition: str) -> tiktoken.Encoding:
+    """The same encoder without any cut before merging."""
+    cut = byte_level_encoding(definition)
+    return tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=cut._mergeable_ranks, special_tokens={})
+
+
+def token_ids(definition: str, text: str, special: bool = True) -> np.ndarray:
+    """The ids of a whole text; with ``special``, the names of special tokens give those tokens.
+
+    The pattern's look-ahead can't cross very long white space.  Such a run is one piece except for its last
+    character, which belongs to what follows; it is merged apart, and the ids stay the same.
+    """
+    encoding, parts, done = byte_level_encoding(definition), [], 0
+    allowed = {"allowed_special": "all"} if special else {"allowed_special": set(), "disallowed_special": ()}
+    for run in LONG_SPACE.finditer(text) if len(text) > LONGEST_SPACE else ():
+        end = run.end() - (run.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[done : run.start()], **allowed))
+        parts.append(_whole_piece_encoding(definition).encode_to_numpy(text[run.start() : end], disallowed_special=()))
+        done = end
+    parts.append(encoding.encode_to_numpy(text[done:], **allowed))
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+
+
 def piece_lengths(tokens: int, capacity: int, smallest: int) -> list[int]:
     """Cut so many tokens into whole sequences, halves, quarters ... and a tail under ``smallest``."""
     lengths = [capacity] * (tokens // capacity)
@@ -125,7 +153,6 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, smalles
     ])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(definition)
         bins = _Bins(capacity, smallest, TaskContext.get().partitionId() << 33)
         arrow_schema = None
 
@@ -140,8 +167,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, smalles
                 kinds = [batch.schema.field(0).type, *[pa.int64()] * 2, pa.binary(), *[pa.int64()] * 3]
                 arrow_schema = pa.schema(list(zip(schema.names, kinds)))
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(token_ids(definition, text.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
                 start, identity = 0, doc_id.as_py()
                 for length in piece_lengths(len(ids), capacity, smallest):
                     piece = (identity, start, length, ids[start : start + length].tobytes(), len(ids))

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from docketflow.llm.packing import byte_level_encoding, pack, piece_lengths
+from docketflow.llm.packing import pack, piece_lengths, token_ids
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+#: White space that the cutting pattern cannot cross in one go.
+LONG_SPACES = [" " * 2_000_000, "a" + "\n" * 1_200_000 + "b", "a" + " \t\r\n" * 300_000 + "b c", "\n" * 150_000 + " d"]
 pytestmark = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer folder")
 
 
@@ -17,14 +19,14 @@ def rows():
     # Texts made up for the test, with odd characters and the tokeniser's own end marker.
     words = ["word", " the", "\n\n", "  ", "ß", "漢字", "🙂", "it's", "1234", "<|endoftext|>", " ", "\t", "\x00", "é", "́", "!?"]
     made = [(i, "".join(rng.choices(words, k=rng.choice([1, 5, 50, 700, 4000])))) for i in range(120)]
-    return made + [(900, None), (901, ""), (902, "a" * 20_000), (903, " " * 5000), (904, "x y " * 512)]
+    return made + [(900, None), (901, ""), (902, "a" * 20_000), (903, " " * 5000), (904, "x y " * 512), *[(905 + i, t) for i, t in enumerate(LONG_SPACES)]]
 
 
 def test_ids_equal_the_tokenizers_library():
     reference = Tokenizer.from_file(TOKENIZER)
-    encoding = byte_level_encoding(open(TOKENIZER, encoding="utf-8").read())
+    definition = open(TOKENIZER, encoding="utf-8").read()
     for _, text in rows():
-        assert encoding.encode(text or "", allowed_special="all") == reference.encode(text or "", add_special_tokens=False).ids
+        assert token_ids(definition, text or "").tolist() == reference.encode(text or "", add_special_tokens=False).ids
 
 
 def test_round_trip_and_little_padding(make_docs):
