@@ -17,7 +17,11 @@ from docketflow.llm.licenses import scan_licenses
 from docketflow.llm.near_copies import near_copy_groups
 from docketflow.llm.packing import pack
 from docketflow.llm.pii import KINDS, find_personal_data, spans_text
+from docketflow.llm.quality import CUT as GOOD
+from docketflow.llm.quality import quality
+from docketflow.llm.quality import train as train_quality
 from docketflow.llm.sharding import kd_shards
+from docketflow.llm.token_alignment import align_tokenizers
 from docketflow.llm.toxicity import CUT, toxicity, train
 from docketflow.llm.url_filter import judge_urls, unwanted_hosts
 from docketflow.llm.warc import read_archives, write_archives
@@ -33,9 +37,9 @@ URL_RULES = [
 ]
 
 
-def tokenizer_file() -> str:
-    """The byte-level tokeniser in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokeniser, by default the byte-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,6 +66,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, by a model fitted on labels outside the held-out third."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = train_quality(docs, labels.where(~held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality(model)(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts per kind, and all spans with the words that give it away."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
@@ -95,6 +107,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokeniser cut every document, and how usual their matches are."""
+    return align_tokenizers(read_table(spark, tables_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+
+
 def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence statements of every document."""
     return scan_licenses(read_table(spark, tables_dir, "documents")).select(
