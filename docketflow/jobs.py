@@ -519,6 +519,20 @@ def incremental_update(
     return _read_back(spark, path)
 
 
+def update_and_refresh_store(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
+    """The whole store update in one commit: open cases refreshed, new ones added; the store read back.
+
+    ``as_of`` defaults to the day of the newest eviction listing capture.
+    """
+    lp, pages = _pages(spark, tables_dir)
+    if as_of is None:
+        seen = lp.where(F.col("class_code") == F.lit(schema.EVICTION_CLASS)).agg(F.max(utc_date(F.col("fetched_at"))))
+        as_of = seen.first()[0]
+    folder, path = _seed_store(spark, tables_dir, "update_and_refresh_store")
+    checkpoint_dir(spark)
+    return inc.update_and_refresh_store(spark, path, lp, pages, as_of, f"{folder}/issues", start, end).store
+
+
 def replace_store(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Replace a store with its incremental update; the result read back."""
     return incremental_update(spark, tables_dir, as_of)

@@ -5,9 +5,10 @@ Plan shape (one lazy plan, two shuffles of compact rows, no ``html`` shuffled):
 1. Listing side - class and window filters reach the Parquet scan; each page
    is parsed in its scan task; the newest capture per court, class and window
    is a partial aggregate; linked rows are exploded and made distinct.
-2. Case side - every case page is parsed in its scan task into a record or a
-   failure reason; the newest capture per case number is a partial aggregate,
-   so a case captured thousands of times is reduced before the shuffle.
+2. Case side - the newest capture of each listed case is found from metadata
+   (a partial aggregate, so a case captured thousands of times is reduced before
+   the shuffle); only these pages are parsed, in their scan task, into a record
+   or a failure reason.
 3. The listed cases are left-joined to their newest page on the case number;
    an unmatched case is ``page_missing``.  AQE picks the join strategy from
    runtime sizes, so a small listing side is broadcast and a large one
@@ -25,23 +26,45 @@ from pyspark.sql import functions as F
 
 from docketflow import schema
 from docketflow.operators import case_pages as cp
-from docketflow.operators.captures import latest_capture
+from docketflow.operators.captures import latest_capture, newest_page_ids, pages_among
 from docketflow.operators.case_pages import SQL_ACCEPTED, SQL_FILED, SQL_PAGE_ROWS, SQL_PIVOT
 from docketflow.operators.listing import SQL_LISTING_ROWS, linked_cases
 from docketflow.operators.ranges import check_range
 from docketflow.operators.store import HIGH_WATER_MARK_SQL, SQL_TYPED_STORE
+from docketflow.sources.store_csv import path_exists
 
 
-def newest_page_records(case_pages: DataFrame, as_of: dt.date | None) -> DataFrame:
+def newest_page_records(
+    case_pages: DataFrame, as_of: dt.date | None, wanted: DataFrame | None = None
+) -> DataFrame:
     """Newest captured page per requested case number, as a record or a failure.
 
-    Parsing runs before the aggregate, on every capture, in the scan stage;
-    only the compact record travels through the shuffle.
+    The newest page of each case (of those ``wanted``, if given) is found from
+    metadata first, and only these pages are parsed, in the scan stage; only
+    the compact record travels through the shuffle.
     """
-    records = cp.page_records(cp.page_facts(case_pages), as_of)
+    chosen = pages_among(case_pages, newest_page_ids(case_pages, wanted))
+    records = cp.page_records(cp.page_facts(chosen), as_of)
     return latest_capture(records, ["request_case_number"])
 
 
+def kept_page_records(case_pages: DataFrame, as_of: dt.date, folder: str) -> DataFrame:
+    """``newest_page_records`` with a table of parsed pages kept in ``folder`` from run to run.
+
+    Only the newest pages that the table lacks are parsed and added to it, none when nothing new was
+    captured.  Rows of older pages stay in the table and are passed over, as are rows that a stopped run
+    added twice.  Records are stamped with ``as_of`` whenever they were parsed.
+    """
+    spark = case_pages.sparkSession
+    struct = newest_page_records(case_pages, as_of).schema
+    known = spark.read.schema(struct).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], struct)
+    missing = newest_page_ids(case_pages).join(known.select("page_id"), "page_id", "left_anti")
+    parsed = cp.page_records(cp.page_facts(pages_among(case_pages, missing)), as_of)
+    latest_capture(parsed, ["request_case_number"]).write.mode("append").parquet(folder)
+    newest = latest_capture(spark.read.schema(struct).parquet(folder), ["request_case_number"])
+    return newest.withColumn("last_updated", F.when(F.col("reason").isNull(), F.lit(as_of)))
+
+
 ORIGIN = ["window_start", "court_code", "row_pos"]
 
 
@@ -81,7 +104,7 @@ def backfill_outcomes(
     if listed is None:
         listed = listed_cases(listing_pages, start, end, class_code)
     keys = [c for c in listed.columns if c not in ("case_number", *ORIGIN)]
-    pages = newest_page_records(case_pages, as_of).withColumnRenamed(
+    pages = newest_page_records(case_pages, as_of, listed).withColumnRenamed(
         "request_case_number", "listed_case"
     )
     joined = listed.withColumnRenamed("case_number", "listed_case").join(

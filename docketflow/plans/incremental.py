@@ -19,6 +19,7 @@ from docketflow import schema
 from docketflow.operators.ranges import RangeError, resolve_run
 from docketflow.operators.store import append_cases, high_water_date, read_case_store
 from docketflow.plans.backfill import backfill_outcomes, cases_of, issues_of
+from docketflow.plans.refresh import refresh_open_cases
 from docketflow.sources import store_csv
 
 
@@ -91,6 +92,36 @@ def update_store(
     return RunResult(new_store, issues_of(outcomes), added, rng)
 
 
+def update_and_refresh_store(
+    spark: SparkSession,
+    store_path: str,
+    listing_pages: DataFrame,
+    case_pages: DataFrame,
+    as_of: dt.date,
+    issues_dir: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> RunResult:
+    """The whole update of a store in one commit: refresh its open cases and add newly filed ones.
+
+    Which cases are open and where the range starts are both taken from the store as the run found it, so a
+    case added by this run is not refreshed by it.  An invalid explicit range raises ``RangeError`` before
+    anything is read or written; an empty derived range adds nothing, and open cases are still refreshed.
+    The run's issues are written apart before the commit.  Readers see the old store until then, and the
+    refreshed and extended one from then on.
+    """
+    store = read_case_store(store_csv.read_store_text(spark, store_path))
+    rng = resolve_run(high_water_date(store), as_of, start, end)
+    refreshed = refresh_open_cases(store, case_pages, as_of)
+    added, issues = spark.createDataFrame([], schema.CASES), empty_issues(spark)
+    if rng is not None:
+        outcomes = backfill_outcomes(listing_pages, case_pages, rng[0], rng[1], as_of).checkpoint()
+        added, issues = cases_of(outcomes), issues_of(outcomes)
+        store_csv.write_issues(issues, issues_dir, rng[0], rng[1])
+    store_csv.replace_store(spark, append_cases(refreshed, added), store_path)
+    return RunResult(read_case_store(store_csv.read_store_text(spark, store_path)), issues, added, rng)
+
+
 # ------------------------------------------------------------------ replay
 
 

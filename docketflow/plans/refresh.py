@@ -6,8 +6,8 @@ was fetched fine and shows a non-blank DISPOSITION, the value is set on every
 stored row of the case, and every checked case is stamped with the run date.
 Running it twice with the same run date changes nothing more.
 
-Only the summary table is parsed here.  The newest page per case number is a
-partial aggregate over compact rows, and the stored rows meet the checks in
+The newest page of each open case is chosen from metadata, and only the summary
+tables of these pages are parsed.  The stored rows meet the checks in
 one left join on the case number.
 """
 
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from docketflow import schema
 from docketflow.operators import case_pages as cp
-from docketflow.operators.captures import latest_capture
+from docketflow.operators.captures import latest_capture, newest_page_ids, pages_among
 from docketflow.operators.case_pages import SQL_PAGE_ROWS, SQL_PIVOT
 from docketflow.operators.store import SQL_TYPED_STORE, open_cases
-from docketflow.plans.backfill import SQL_EVICTION_DATES, sql_records
+from docketflow.plans.backfill import SQL_EVICTION_DATES, newest_page_records, sql_records
 
 
 def page_dispositions(case_pages: DataFrame) -> DataFrame:
@@ -49,8 +49,10 @@ def lookup_open_case_pages(case_pages: DataFrame, store: DataFrame) -> DataFrame
 
 def newest_checks(case_pages: DataFrame, store: DataFrame) -> DataFrame:
     """The check of each open case: its newest page and the disposition it shows, if any."""
-    newest = latest_capture(page_dispositions(case_pages), ["case_number"])
-    checks = newest.join(open_cases(store), "case_number", "left_semi")
+    waiting = open_cases(store)
+    chosen = pages_among(case_pages, newest_page_ids(case_pages, waiting))
+    newest = latest_capture(page_dispositions(chosen), ["case_number"])
+    checks = newest.join(waiting, "case_number", "left_semi")
     found = F.when(F.col("fetch_status") == F.lit("ok"), F.col("disposition"))
     return checks.select("case_number", "page_id", "fetched_at", "fetch_status", found.alias("found"))
 
@@ -90,8 +92,7 @@ def refresh_open_cases(store: DataFrame, case_pages: DataFrame, as_of: dt.date)
 
 def stale_dispositions(store: DataFrame, case_pages: DataFrame) -> DataFrame:
     """Stored cases whose newest usable page shows another disposition than the store holds."""
-    records = cp.page_records(cp.page_facts(case_pages), None)
-    newest = latest_capture(records, ["request_case_number"]).where(F.col("reason").isNull())
+    newest = newest_page_records(case_pages, None, store).where(F.col("reason").isNull())
     page = newest.select(
         F.col("request_case_number").alias("case_number"),
         F.col("disposition").alias("page_disposition"),

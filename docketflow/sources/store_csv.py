@@ -8,8 +8,18 @@ string is ``""``.  A store is a directory of part files, each with the header ro
 so writes stay parallel.  Multi-line values make CSV parts unsplittable, so a
 very large store reads one task per part file.
 
-All file operations go through the Hadoop FileSystem of the path, so the same
-code runs on a local disk, HDFS or an object store.
+Replacing a store never moves or deletes anything.  Each replacement is a new
+numbered version beside the store, and it counts from the moment an empty
+marker file with its number exists:
+
+    cases                       the store as first written (version 0)
+    cases.versions/00000001     a replacement: part files
+    cases.commits/00000001      its marker
+
+Creating one empty file is a single step on a local disk, HDFS and object
+stores alike, so a reader finds the old store or the finished new one, however
+often writers are interrupted.  Old versions stay, also for readers that are
+still on them; ``superseded_versions`` lists what its owner may delete.
 """
 
 from __future__ import annotations
@@ -40,6 +50,10 @@ class StoreMissingError(FileNotFoundError):
     """The case store does not exist."""
 
 
+class StoreChangedError(RuntimeError):
+    """Another run replaced the store while this one was writing its own version."""
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -58,27 +72,37 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
+def _numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The numbered entries of a folder, ascending; none when it does not exist."""
+    fs, jpath = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return sorted(int(n) for n in names if n.isdigit())
 
 
-def _previous_copies(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
-    parent = jpath.getParent()
-    prefix = jpath.getName() + ".old-"
-    if not fs.exists(parent):
-        return []
-    return sorted(
-        s.getPath().toString() for s in fs.listStatus(parent) if s.getPath().getName().startswith(prefix)
-    )
+def _version_path(path: str, number: int) -> str:
+    return f"{path}.versions/{number:08d}" if number else path
+
+
+def current_version(spark: SparkSession, path: str) -> int:
+    """The number of the version that readers see; 0 is the store as first written."""
+    return max(_numbers(spark, f"{path}.commits"), default=0)
+
 
+def _commit(spark: SparkSession, path: str, number: int) -> None:
+    """Make a completely written version the current one."""
+    fs, marker = _fs(spark, f"{path}.commits/{number:08d}")
+    if not fs.createNewFile(marker):
+        raise StoreChangedError(f"another run has replaced {path} at the same time")
 
-def _next_copy_number(spark: SparkSession, path: str) -> int:
-    """One more than the highest number of a copy that an interrupted run left."""
-    numbers = [name.rpartition(".old-")[2].partition("-")[0] for name in _previous_copies(spark, path)]
-    return 1 + max((int(n) for n in numbers if n.isdigit()), default=0)
+
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of replacements that a later one has superseded, or that an earlier run left unfinished.
+
+    Nothing here deletes them: readers may still be on them, and only their owner knows how far back
+    the store must be kept.
+    """
+    current = current_version(spark, path)
+    return [_version_path(path, n) for n in _numbers(spark, f"{path}.versions") if n < current]
 
 
 def to_csv_frame(cases: DataFrame) -> DataFrame:
@@ -98,43 +122,24 @@ def write_store_csv(cases: DataFrame, path: str) -> None:
 
 
 def read_store_text(spark: SparkSession, path: str) -> DataFrame:
-    """The store as text, columns by header name.
-
-    When a replacement was interrupted after the old store was moved aside and
-    before the new one was moved in, the old copy is read.
-    """
-    if not path_exists(spark, path):
-        previous = _previous_copies(spark, path)
-        if not previous:
-            raise StoreMissingError(f"no case store at {path}")
-        path = previous[-1]
-    return spark.read.options(**CSV_READ).option("inferSchema", "false").csv(path)
+    """The current version of the store as text, columns by header name."""
+    current = _version_path(path, current_version(spark, path))
+    if not path_exists(spark, current):
+        raise StoreMissingError(f"no case store at {path}")
+    return spark.read.options(**CSV_READ).option("inferSchema", "false").csv(current)
 
 
 def replace_store(spark: SparkSession, cases: DataFrame, path: str) -> None:
-    """Replace the store at ``path`` with ``cases`` without ever losing the old store.
-
-    1. write the new store completely beside the old one;
-    2. move the old store aside under the next higher number, so that after
-       any number of interrupted runs the last copy is the latest store;
-    3. move the new store in;
-    4. delete the old copy.
-
-    If the job stops before step 3 the old store is still read (directly, or
-    from its moved copy by ``read_store_text``).  One writer is assumed.  The
-    new rows may be computed from the old store: they are written out in full
-    before the old store is touched.
+    """Make ``cases`` the contents of the store at ``path``, in one step for all readers.
+
+    The rows may be computed from the store itself: they are written out in full as the next version
+    before it is committed.  A run that stops earlier leaves the store as it was.  One writer at a time is
+    assumed; of two that commit the same version, the second fails with ``StoreChangedError``.
     """
-    token = uuid.uuid4().hex[:12]
-    staging = f"{path}.staging-{token}"
-    aside = f"{path}.old-{_next_copy_number(spark, path):08d}-{token}"
-    write_store_csv(cases, staging)
-    had_store = path_exists(spark, path)
-    if had_store:
-        _rename(spark, path, aside)
-    _rename(spark, staging, path)
-    if had_store:
-        _delete_own(spark, aside)
+    written = _numbers(spark, f"{path}.versions") + _numbers(spark, f"{path}.commits")
+    number = 1 + max(written, default=0)
+    write_store_csv(cases, _version_path(path, number))
+    _commit(spark, path, number)
 
 
 def write_once(df: DataFrame, path: str) -> bool:

@@ -26,7 +26,7 @@ from docketflow.operators import case_pages as cp
 from docketflow.operators.listing import parse_listing_pages
 from docketflow.operators.store import read_case_store
 from docketflow.plans import refresh as rf
-from docketflow.plans.backfill import newest_page_records
+from docketflow.plans.backfill import kept_page_records
 from docketflow.sources import store_csv
 
 
@@ -96,9 +96,10 @@ def ingest_batch(
 
     Each linked case takes its newest case page (``newest_pages``).  Where the
     pages of several listed numbers show the same case, the page of the first
-    number counts; cases the
-    store already holds are skipped, so replaying a batch adds nothing.  The
-    batch's issues are written once under the batch id; a replay keeps them.
+    number counts.  A case is known by the number its page shows, or by the listed
+    one without a usable page; cases the store already holds are skipped, so
+    replaying a batch adds nothing.  The batch's issues are written once under
+    the batch id; a replay keeps them.
     """
     spark = batch.sparkSession
     parsed = parse_listing_pages(batch.where(F.col("class_code") == F.lit(class_code)))
@@ -107,13 +108,15 @@ def ingest_batch(
     )
     listed = rows.select(F.col("case_number").alias("listed_case")).distinct()
     store = read_case_store(store_csv.read_store_text(spark, store_path))
-    stored = store.where(F.col("case_number").isNotNull()).select(
-        F.col("case_number").alias("listed_case")
-    )
-    fresh = listed.join(stored, "listed_case", "left_anti")
-    joined = fresh.join(newest_pages, "listed_case", "left")
+    stored = store.where(F.col("case_number").isNotNull()).select(F.col("case_number").alias("number"))
+    joined = listed.join(newest_pages, "listed_case", "left")
     reason = F.when(F.col("page_id").isNull(), F.lit("page_missing")).otherwise(F.col("reason"))
-    outcomes = joined.select("listed_case", reason.alias("reason"), *schema.CASE_COLUMNS).checkpoint()
+    number = F.coalesce("case_number", "listed_case").alias("number")
+    outcomes = (
+        joined.select("listed_case", number, reason.alias("reason"), *schema.CASE_COLUMNS)
+        .join(stored, "number", "left_anti")
+        .checkpoint()
+    )
     issues = outcomes.where(F.col("reason").isNotNull()).select(
         F.col("listed_case").alias("case_id"), "reason"
     )
@@ -121,9 +124,7 @@ def ingest_batch(
     records = outcomes.where(F.col("reason").isNull()).groupBy("case_number").agg(
         F.min_by(F.struct(*schema.CASE_COLUMNS), "listed_case").alias("case")
     )
-    added = records.select("case.*")
-    added = added.join(stored.withColumnRenamed("listed_case", "case_number"), "case_number", "left_anti")
-    store_csv.replace_store(spark, store.unionByName(added), store_path)
+    store_csv.replace_store(spark, store.unionByName(records.select("case.*")), store_path)
 
 
 def ingest_listing_stream(
@@ -138,11 +139,11 @@ def ingest_listing_stream(
 ):
     """Add newly arrived listing pages to the case store, safe across restarts and replays.
 
-    The newest page record of every case is computed once from the static
-    case pages and checkpointed, so each batch only joins compact rows.
+    Parsed case pages are kept beside the checkpoint (``<checkpoint>.pages``), so a start parses only
+    pages captured since the last one, and each batch only joins compact rows.
     """
     newest = (
-        newest_page_records(case_pages, as_of)
+        kept_page_records(case_pages, as_of, f"{checkpoint}.pages")
         .withColumnRenamed("request_case_number", "listed_case")
         .drop("page_filed_date")
         .checkpoint()

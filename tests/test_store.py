@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from docketflow import schema
 from docketflow.operators import store
+from docketflow.operators.ranges import RangeError
+from docketflow.plans import incremental as inc
 from docketflow.plans import refresh as rf
 from docketflow.plans import validation
 from docketflow.sources import store_csv
@@ -63,7 +65,7 @@ def test_replace_store_swaps_in_new_rows(spark, scratch_dir):
     store_csv.replace_store(spark, store.append_cases(old, cases_df(spark, [case("CV2")])), path)
     got = sorted(r.case_number for r in store.read_case_store(store_csv.read_store_text(spark, path)).collect())
     assert got == ["CV1", "CV2"]
-    assert not [n for n in os.listdir(scratch_dir) if ".old-" in n or ".staging-" in n]
+    assert store_csv.current_version(spark, path) == 1 and store_csv.superseded_versions(spark, path) == []
 
 
 def test_failed_write_leaves_the_old_store(spark, scratch_dir):
@@ -78,12 +80,23 @@ def test_failed_write_leaves_the_old_store(spark, scratch_dir):
     assert got == ["CV1"]
 
 
-def test_store_moved_aside_is_still_read(spark, scratch_dir):
+def test_a_reader_keeps_its_version_and_a_second_writer_fails(spark, scratch_dir, monkeypatch):
     path = os.path.join(scratch_dir, "store")
     store_csv.write_store_csv(cases_df(spark, [case("CV1")]), path)
-    os.rename(path, path + ".old-abc")  # the state between moving the old store out and the new one in
-    got = [r.case_number for r in store.read_case_store(store_csv.read_store_text(spark, path)).collect()]
-    assert got == ["CV1"]
+    early = store_csv.read_store_text(spark, path)
+    store_csv.replace_store(spark, cases_df(spark, [case("CV2")]), path)
+    store_csv.replace_store(spark, cases_df(spark, [case("CV3")]), path)
+    assert early.first()[0] == "CV1" and store_csv.read_store_text(spark, path).first()[0] == "CV3"
+    assert [os.path.basename(p) for p in store_csv.superseded_versions(spark, path)] == ["00000001"]
+    write = store_csv.write_store_csv
+
+    def overtaken(cases, version):
+        write(cases, version)
+        store_csv._commit(spark, path, 3)  # another run commits the same number first
+
+    monkeypatch.setattr(store_csv, "write_store_csv", overtaken)
+    with pytest.raises(store_csv.StoreChangedError):
+        store_csv.replace_store(spark, cases_df(spark, [case("CV4")]), path)
 
 
 def test_set_aside_rows_are_written_apart(spark, scratch_dir):
@@ -169,29 +182,41 @@ def test_refresh_fills_stamps_and_is_idempotent(spark):
     assert sorted(twice.collect(), key=str) == sorted(once.collect(), key=str)
 
 
-def test_latest_store_is_read_after_repeated_interruptions(spark, scratch_dir, monkeypatch):
-    path = f"{scratch_dir}/store"
-
-    def version(day):
-        return spark.createDataFrame([(f"case {day}",)], "case_number string").select(
-            *[F.col(c) if c == "case_number" else F.lit(None).cast("string").alias(c) for c in schema.CASE_COLUMNS]
-        )
-
-    store_csv.replace_store(spark, version(1), path)
-    for day in range(2, 8):
-        # The run stops before it deletes the old copy; the next one stops between the two moves.
-        with monkeypatch.context() as stopped:
-            stopped.setattr(store_csv, "_delete_own", lambda *a: None)
-            store_csv.replace_store(spark, version(day), path)
-    move, moves = store_csv._rename, []
-
-    def stop_at_second(session, src, dst):
-        moves.append(src)
-        if len(moves) == 2:
-            raise OSError("stopped")
-        move(session, src, dst)
-
-    monkeypatch.setattr(store_csv, "_rename", stop_at_second)
-    with pytest.raises(OSError, match="stopped"):
-        store_csv.replace_store(spark, version(8), path)
-    assert store_csv.read_store_text(spark, path).first()[0] == "case 7"
+def test_the_store_is_whole_wherever_runs_stop(spark, scratch_dir, monkeypatch):
+    """Two runs in a row are stopped at each step of the whole update; readers always find one complete store."""
+    as_of, path = dt.date(2022, 8, 1), f"{scratch_dir}/store"
+    store_csv.write_store_csv(cases_df(spark, [case("CV1"), case("CV2")]), path)
+    new = [("Case Number:", "CV9"), ("Filed Date:", "07/05/2022")]
+    pages = refresh_pages(spark).unionByName(P.case_pages_df(spark, [(9, "CV9", P.case_page(new, None), dt.datetime(2022, 7, 9))]))
+    listing = P.listing_pages_df(spark, [(1, dt.date(2022, 7, 1), dt.date(2022, 7, 8), dt.datetime(2022, 7, 9), [("CV9", True)])])
+
+    def run(issues):
+        return inc.update_and_refresh_store(spark, path, listing, pages, as_of, f"{scratch_dir}/{issues}")
+
+    def stored():
+        rows = store.read_case_store(store_csv.read_store_text(spark, path)).collect()
+        return sorted((r.case_number, r.disposition, r.last_updated) for r in rows)
+
+    before = [("CV1", None, D), ("CV2", None, D)]
+    write = store_csv.write_store_csv
+
+    def half_written(cases, version):
+        write(cases.limit(1), version)
+        raise OSError("stopped")
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    for step, broken in (("write_issues", stop), ("write_store_csv", stop), ("write_store_csv", half_written), ("_commit", stop)):
+        for attempt in "ab":
+            with monkeypatch.context() as stopped:
+                stopped.setattr(store_csv, step, broken)
+                with pytest.raises(OSError, match="stopped"):
+                    run(f"{step}-{broken.__name__}-{attempt}")
+            assert stored() == before
+    after = [("CV1", "07/01/2022 - SETTLED", as_of), ("CV2", None, as_of), ("CV9", None, as_of)]
+    assert sorted((r.case_number, r.disposition, r.last_updated) for r in run("done").store.collect()) == after
+    assert stored() == after
+    with pytest.raises(RangeError):
+        inc.update_and_refresh_store(spark, path, listing, pages, as_of, f"{scratch_dir}/x", dt.date(2022, 7, 2), dt.date(2022, 7, 1))
+    assert stored() == after
