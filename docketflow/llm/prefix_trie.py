@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow.operators.ordering import with_sequence
-from docketflow.session import checkpoint_dir
+from docketflow.session import checkpoint_dir, stored
 
 #: Turns of one conversation whose hashes are combined in one task; ids that are joined into one text.
 BLOCK = 4096
@@ -85,7 +85,7 @@ def _subtree_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> Da
     top = ["top", "top_depth"]
 
     def with_total(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.groupBy(*top).agg(F.max("weight").alias("total")), top).checkpoint()
+        return stored(rows.join(rows.groupBy(*top).agg(F.max("weight").alias("total")), top), "components")
 
     first = nodes.agg(F.min("node").alias("top")).first()["top"]
     forest = nodes.select("node", "depth", "weight", *values, F.lit(first).cast("long").alias("top"), F.lit(0).cast("long").alias("top_depth"))
@@ -96,13 +96,13 @@ def _subtree_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> Da
         lowest = F.min(F.struct("weight", F.col("depth").alias("at_depth"), F.col("node").alias("at"))).alias("centroid")
         centroids = forest.where(upper).groupBy(*top).agg(lowest).select(*top, F.col("centroid.weight").alias("cut"), "centroid.at", "centroid.at_depth")
         steps = paths.select(F.col("conv_id").alias("node"), (F.col("depth") - 1).alias("at_depth"), F.col("node").alias("child"), "parent")
-        split = (
+        split = stored(
             forest.join(centroids, top)
             .withColumn("line", upper)
             .join(steps, ["node", "at_depth"], "left")
             .withColumn("below", (F.col("depth") > F.col("at_depth")) & F.coalesce(F.col("parent") == F.col("at"), F.lit(False)))
-            .withColumn("is_centroid", (F.col("node") == F.col("at")) & (F.col("depth") == F.col("at_depth")))
-            .checkpoint()
+            .withColumn("is_centroid", (F.col("node") == F.col("at")) & (F.col("depth") == F.col("at_depth"))),
+            "split",
         )
         sums = split.where("below or is_centroid").groupBy(*top).agg(*(F.sum(v).alias(v) for v in values))
         found.append(split.where("line").select("node", "depth", *top).join(sums, top).drop(*top))
@@ -115,7 +115,7 @@ def _subtree_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> Da
             F.when(F.col("below"), F.col("at_depth") + 1).otherwise(F.col("top_depth")).alias("top_depth"),
         )
         forest = with_total(rest)
-        paths = paths.join(forest.select(F.col("node").alias("conv_id")).distinct(), "conv_id", "left_semi").checkpoint()
+        paths = stored(paths.join(forest.select(F.col("node").alias("conv_id")).distinct(), "conv_id", "left_semi"), "paths")
     every = reduce(DataFrame.unionByName, found) if found else nodes.select("node", "depth", *values)
     return every.groupBy("node", "depth").agg(*(F.sum(v).alias(v) for v in values))
 
