@@ -26,7 +26,7 @@ from docketflow.operators import listing, ranges, store
 from docketflow.plans import backfill as bf
 from docketflow.plans import incremental as inc
 from docketflow.plans import refresh as rf
-from docketflow.plans import reports, validation
+from docketflow.plans import published, reports, validation
 from docketflow.session import checkpoint_dir, run_dir
 from docketflow.sources import store_csv, tables
 from docketflow.streaming import jobs as streams
@@ -111,6 +111,11 @@ def late_listed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing.late_listed_cases(tables.listing_pages(spark, tables_dir))
 
 
+def capture_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from filing to the first capture that lists a case, per court and filing month."""
+    return listing.capture_latency(tables.listing_pages(spark, tables_dir))
+
+
 def filter_classification(
     spark: SparkSession, tables_dir: str, code: str = schema.EVICTION_CLASS
 ) -> DataFrame:
@@ -266,6 +271,12 @@ def backfill_issues(spark: SparkSession, tables_dir: str, start=None, end=None,
     return bf.issues_of(_outcomes(spark, tables_dir, start, end, as_of)[0])
 
 
+def issue_reasons_by_month(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Backfill issues per reason and month of the newest capture."""
+    issues = backfill_issues(spark, tables_dir, start, end)
+    return reports.issue_reasons_by_month(issues, tables.case_pages(spark, tables_dir))
+
+
 def open_cases_with_parties(
     spark: SparkSession, tables_dir: str, start=None, end=None, as_of=None
 ) -> DataFrame:
@@ -421,6 +432,44 @@ def approx_days_to_disposition(spark: SparkSession, tables_dir: str) -> DataFram
     return store.approx_days_to_disposition(_store(spark, tables_dir))
 
 
+def publish_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean case table, and the unusable store rows apart with their reasons; the table read back."""
+    folder, raw = run_dir(spark, "publish_cases"), tables.raw_store(spark, tables_dir)
+    validation.write_set_aside(store.validate_case_store(raw), folder)
+    published.publish_cases(raw).write.parquet(f"{folder}/cases")
+    return spark.read.parquet(f"{folder}/cases")
+
+
+def _published(spark, tables_dir) -> DataFrame:
+    return published.publish_cases(tables.raw_store(spark, tables_dir))
+
+
+def filings_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eviction cases per ZIP code of the tenant and filing month."""
+    return published.filings_by_zip(_published(spark, tables_dir))
+
+
+def open_case_age(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Open stored cases per court and age in bands of 30 days."""
+    return published.open_case_age(_store(spark, tables_dir), as_of)
+
+
+def time_to_disposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of cases still open after so many days, per court."""
+    return published.time_to_disposition(_published(spark, tables_dir))
+
+
+def serial_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated filings of one landlord against one tenant."""
+    return published.serial_filings(_published(spark, tables_dir))
+
+
+def landlord_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plaintiff names linked by shared addresses."""
+    checkpoint_dir(spark)
+    return published.landlord_networks(_published(spark, tables_dir))
+
+
 def export_store_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the store as CSV with its original headers and read it back."""
     path = f"{run_dir(spark, 'export_store_csv')}/store"

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow import schema
+from docketflow.functions.dates import month_start, parse_filed_date, utc_date
 from docketflow.functions.html import body_rows, has_form, row_cells, with_table_sections
 from docketflow.functions.text import blank_to_null, fragment_text
 from docketflow.operators.captures import latest_capture
@@ -61,6 +62,51 @@ def listing_case_numbers(listing_pages: DataFrame) -> DataFrame:
     return explode_rows(parse_listing_pages(listing_pages)).drop("linked")
 
 
+def listed_filing_dates(listing_pages: DataFrame) -> DataFrame:
+    """Per listing row: court, capture time, case number and the filing date shown in the second cell."""
+    sections = with_table_sections(
+        listing_pages.select("court_code", "fetched_at", "html"), "html", {"section": schema.LISTING_TABLE_ID}
+    )
+    rows = F.transform(
+        body_rows(F.coalesce("section", F.lit(""))),
+        lambda r: F.transform(F.slice(row_cells(r), 1, 2), lambda c: fragment_text(c)),
+    )
+    shown = sections.select("court_code", "fetched_at", F.explode(rows).alias("cells"))
+    return shown.select(
+        "court_code",
+        "fetched_at",
+        blank_to_null(F.get("cells", 0)).alias("case_number"),
+        parse_filed_date(F.get("cells", 1)).alias("filed_date"),
+    )
+
+
+def capture_latency(listing_pages: DataFrame, class_code: str = schema.EVICTION_CLASS) -> DataFrame:
+    """Days from filing to the first capture that lists a case, per court and filing month.
+
+    Cases are counted per number of days first; the percentiles are exact and read off these counts.
+    """
+    rows = listed_filing_dates(filter_classification(listing_pages, class_code)).where("case_number is not null")
+    cases = rows.groupBy("court_code", "case_number").agg(F.min("filed_date").alias("filed"), F.min("fetched_at").alias("seen"))
+    group = ["court_code", "filed_month"]
+    per_day = cases.groupBy(
+        "court_code",
+        month_start(F.col("filed")).alias("filed_month"),
+        F.datediff(utc_date(F.col("seen")), "filed").alias("days"),
+    ).agg(F.count("*").alias("cases"))
+    so_far = F.sum("cases").over(Window.partitionBy(*group).orderBy("days")).alias("so_far")
+    counted = per_day.select("*", so_far, F.sum("cases").over(Window.partitionBy(*group)).alias("total"))
+
+    def least_days(share: int) -> Column:
+        return F.min(F.when(F.col("so_far") * 100 >= F.col("total") * share, F.col("days")))
+
+    return counted.groupBy(*group).agg(
+        F.sum("cases").alias("cases"),
+        least_days(50).alias("median_days"),
+        least_days(90).alias("p90_days"),
+        F.max("days").alias("max_days"),
+    )
+
+
 def listing_summary_links(listing_pages: DataFrame) -> DataFrame:
     """Listing rows whose fifth cell holds a case-summary form."""
     rows = explode_rows(parse_listing_pages(listing_pages))
@@ -245,3 +291,28 @@ FROM seen
 GROUP BY court_code, class_code, window_start, case_number
 HAVING min(capture_no) > 1
 """
+
+CAPTURE_LATENCY_SQL = r"""
+WITH sections AS (
+    SELECT court_code, fetched_at, regexp_extract(html, '(?is)<table\b[^>]*\bid\s*=\s*["'']?munciv_classlist_table\b["'']?[^>]*>(.*?)(?:</table\s*>|$)', 1) AS body
+    FROM listing_pages WHERE class_code = 'G'),
+trs AS (
+    SELECT court_code, fetched_at, regexp_extract_all(unnest(regexp_extract_all(
+        regexp_replace(body, '(?is)<thead\b.*?</thead\s*>', '', 'g'), '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1)),
+        '(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>', 1) AS tds
+    FROM sections),
+shown AS (
+    SELECT court_code, fetched_at, nullif(trim(replace(regexp_replace(tds[1], '<[^>]*>', '', 'g'), '&nbsp;', ' ')), '') AS case_number,
+           trim(replace(regexp_replace(tds[2], '<[^>]*>', '', 'g'), '&nbsp;', ' ')) AS day
+    FROM trs),
+cases AS (
+    SELECT court_code, case_number, CAST(timezone('UTC', min(fetched_at)) AS DATE) AS seen,
+           min(CASE WHEN regexp_full_match(day, '\d{1,2}/\d{1,2}/\d{4}') THEN CAST(try_strptime(day, '%m/%d/%Y') AS DATE)
+                    WHEN regexp_full_match(day, '\d{4}-\d{2}-\d{2}([ T].*)?') THEN CAST(try_strptime(left(day, 10), '%Y-%m-%d') AS DATE) END) AS filed
+    FROM shown WHERE case_number IS NOT NULL GROUP BY ALL)
+SELECT court_code, CAST(date_trunc('month', filed) AS DATE) AS filed_month, count(*) AS cases,
+       CAST(quantile_disc(seen - filed, 0.5) AS INTEGER) AS median_days,
+       CAST(quantile_disc(seen - filed, 0.9) AS INTEGER) AS p90_days,
+       CAST(max(seen - filed) AS INTEGER) AS max_days
+FROM cases GROUP BY ALL
+"""

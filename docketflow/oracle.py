@@ -11,7 +11,7 @@ have no entry.
 """
 
 from docketflow.operators import case_pages, listing, ranges, store
-from docketflow.plans import backfill, refresh, reports
+from docketflow.plans import backfill, published, refresh, reports
 
 ORACLE_SQL: dict[str, str] = {
     "read_case_store": store.READ_CASE_STORE_SQL,
@@ -80,6 +80,14 @@ ORACLE_SQL: dict[str, str] = {
     "refresh_open_cases": refresh.REFRESH_OPEN_CASES_SQL,
     "apply_dispositions": refresh.REFRESH_OPEN_CASES_SQL,
     "stale_dispositions": refresh.STALE_DISPOSITIONS_SQL,
+    "update_and_refresh_store": refresh.UPDATE_AND_REFRESH_STORE_SQL,
+    "publish_cases": published.PUBLISH_CASES_SQL,
+    "filings_by_zip": published.FILINGS_BY_ZIP_SQL,
+    "open_case_age": published.OPEN_CASE_AGE_SQL,
+    "time_to_disposition": published.TIME_TO_DISPOSITION_SQL,
+    "serial_filings": published.SERIAL_FILINGS_SQL,
+    "capture_latency": listing.CAPTURE_LATENCY_SQL,
+    "issue_reasons_by_month": reports.ISSUE_REASONS_BY_MONTH_SQL,
 }
 
 # Jobs whose result is fixed only on some columns when rows tie; compare these.

@@ -152,13 +152,17 @@ def backfill(
 # newest capture.  They reuse the listing and page statements of the
 # operators.  Tests compare the Spark jobs with them.
 
+#: The run date: the latest of the searched dates and of the days on which listings and cases were captured.
+SQL_RUN_DAY = """greatest(max(window_end), CAST(max(timezone('UTC', fetched_at)) AS DATE),
+    (SELECT CAST(max(timezone('UTC', fetched_at)) AS DATE) FROM case_pages))"""
+
+
 def _sql_run_dates(class_filter: str) -> str:
     """``dates``: the whole searched range of the listing pages kept by the filter, and the run date."""
     return f"""
 dates AS (
     SELECT min(window_start) AS range_start, max(window_end) AS range_end,
-           greatest(max(window_end), CAST(max(timezone('UTC', fetched_at)) AS DATE),
-                    (SELECT CAST(max(timezone('UTC', fetched_at)) AS DATE) FROM case_pages)) AS as_of
+           {SQL_RUN_DAY} AS as_of
     FROM listing_pages WHERE {class_filter})
 """
 
@@ -362,26 +366,25 @@ WHERE outcome IS NULL AND NOT EXISTS (SELECT 1 FROM typed t WHERE t.case_number
 
 # An incremental run with the default range: from the day after the store's
 # latest filing date to the run date.
-_SQL_INCREMENTAL_OUTCOMES = f"""
+SQL_INCREMENTAL_OUTCOMES = f"""
 hw AS ({HIGH_WATER_MARK_SQL}),
 {_sql_outcomes(f"""
 dates AS (
     SELECT (SELECT max_filed_date + CAST(1 AS INTEGER) FROM hw) AS range_start, as_of AS range_end, as_of
-    FROM (SELECT greatest(max(window_end), CAST(max(timezone('UTC', fetched_at)) AS DATE),
-                          (SELECT CAST(max(timezone('UTC', fetched_at)) AS DATE) FROM case_pages)) AS as_of
+    FROM (SELECT {SQL_RUN_DAY} AS as_of
           FROM listing_pages WHERE class_code = '{schema.EVICTION_CLASS}'))
 """)}
 """
 
 INCREMENTAL_UPDATE_SQL = f"""
-WITH {SQL_TYPED_STORE}, {_SQL_INCREMENTAL_OUTCOMES}
+WITH {SQL_TYPED_STORE}, {SQL_INCREMENTAL_OUTCOMES}
 SELECT {_SQL_STORE_COLUMNS} FROM typed
 UNION ALL
 SELECT {_SQL_STORE_COLUMNS} FROM outcomes WHERE outcome IS NULL
 """
 
 INCREMENTAL_ISSUES_SQL = (
-    f"WITH {_SQL_INCREMENTAL_OUTCOMES} SELECT listed_case AS case_id, outcome AS reason "
+    f"WITH {SQL_INCREMENTAL_OUTCOMES} SELECT listed_case AS case_id, outcome AS reason "
     "FROM outcomes WHERE outcome IS NOT NULL"
 )
 

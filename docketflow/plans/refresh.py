@@ -23,7 +23,13 @@ from docketflow.operators import case_pages as cp
 from docketflow.operators.captures import latest_capture, newest_page_ids, pages_among
 from docketflow.operators.case_pages import SQL_PAGE_ROWS, SQL_PIVOT
 from docketflow.operators.store import SQL_TYPED_STORE, open_cases
-from docketflow.plans.backfill import SQL_EVICTION_DATES, newest_page_records, sql_records
+from docketflow.plans.backfill import (
+    SQL_EVICTION_DATES,
+    SQL_INCREMENTAL_OUTCOMES,
+    SQL_RUN_DAY,
+    newest_page_records,
+    sql_records,
+)
 
 
 def page_dispositions(case_pages: DataFrame) -> DataFrame:
@@ -151,6 +157,14 @@ SELECT {", ".join(
 FROM typed t LEFT JOIN checks c ON c.case_number = t.case_number
 """
 
+# The whole update is stamped with the day of the newest eviction listing capture.
+_SQL_LISTING_DAY = "CAST(max(timezone('UTC', fetched_at)) AS DATE)"
+UPDATE_AND_REFRESH_STORE_SQL = f"""
+WITH refreshed AS ({REFRESH_OPEN_CASES_SQL}),
+added AS (WITH {SQL_TYPED_STORE}, {SQL_INCREMENTAL_OUTCOMES} SELECT {", ".join(schema.CASE_COLUMNS)} FROM outcomes WHERE outcome IS NULL)
+SELECT * FROM refreshed UNION ALL SELECT * FROM added
+""".replace(SQL_RUN_DAY, _SQL_LISTING_DAY)
+
 STALE_DISPOSITIONS_SQL = f"""
 WITH {SQL_TYPED_STORE}, {sql_records(SQL_EVICTION_DATES)},
 newest AS (

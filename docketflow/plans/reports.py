@@ -19,7 +19,7 @@ from docketflow.operators import case_pages as cp
 from docketflow.operators import listing
 from docketflow.operators.captures import latest_capture
 from docketflow.operators.ordering import previous_value, with_sequence
-from docketflow.plans.backfill import ORIGIN, backfill_outcomes, listed_cases
+from docketflow.plans.backfill import BACKFILL_ISSUES_SQL, ORIGIN, backfill_outcomes, listed_cases
 
 PAGE_META = ["page_id", "case_number", "fetched_at", "fetch_status"]
 
@@ -36,6 +36,13 @@ def capture_coverage(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def issue_reasons_by_month(issues: DataFrame, case_pages: DataFrame) -> DataFrame:
+    """Issues of a backfill per reason and month of the case's newest capture (null without a page)."""
+    newest = latest_case_capture(case_pages).select(F.col("case_number").alias("case_id"), "fetched_at")
+    month = month_start(utc_date(F.col("fetched_at"))).alias("fetch_month")
+    return issues.join(newest, "case_id", "left").groupBy("reason", month).agg(F.count("*").alias("cases"))
+
+
 def retry_candidates(listing_pages: DataFrame, case_pages: DataFrame) -> DataFrame:
     """Linked eviction cases whose newest capture is missing or not ok."""
     linked = (
@@ -304,3 +311,10 @@ captures AS (
 SELECT case_number, page_id, fetched_at, disposition, previous FROM captures
 WHERE capture_no = 1 OR disposition IS DISTINCT FROM previous
 """
+
+ISSUE_REASONS_BY_MONTH_SQL = f"""
+SELECT i.reason, CAST(date_trunc('month', timezone('UTC', n.seen)) AS DATE) AS fetch_month, count(*) AS cases
+FROM ({BACKFILL_ISSUES_SQL}) i
+LEFT JOIN (SELECT case_number, max(fetched_at) AS seen FROM case_pages GROUP BY case_number) n ON n.case_number = i.case_id
+GROUP BY ALL
+"""

@@ -15,9 +15,15 @@ def write_apart(validated: DataFrame, folder: str) -> tuple[str, str]:
     Returns their paths: ``usable`` is a case store; ``set_aside`` holds the other rows as they were
     stored, under column names, each with its ``reason``.
     """
-    usable, aside = f"{folder}/usable", f"{folder}/set_aside"
+    usable = f"{folder}/usable"
     store_csv.write_store_csv(usable_store(validated), usable)
+    return usable, write_set_aside(validated, folder)
+
+
+def write_set_aside(validated: DataFrame, folder: str) -> str:
+    """Write only the rows that must be set aside, each with its ``reason``; returns their path."""
+    aside = f"{folder}/set_aside"
     rest = validated.where(F.col("reason").isNotNull())
     rest = rest.withColumnsRenamed({c: c.removeprefix("_raw_") for c in rest.columns})
     rest.write.mode("errorifexists").options(**store_csv.CSV_WRITE).csv(aside)
-    return usable, aside
+    return aside

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -49,3 +49,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder name, unique to this run, under the checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/docketflow-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of this run and read back.
+
+    Cuts the lineage as a checkpoint does.  Later plans also learn its true size, which matters in loops:
+    a checkpoint keeps the estimate of the plan behind it, and joins multiply these estimates each round.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

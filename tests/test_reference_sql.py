@@ -26,6 +26,8 @@ TIE_DEPENDENT = {"disposition_outcomes", "landlord_filing_counts", "representati
 def _norm(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, float):  # products may be taken in another order
+        return float(f"{v:.12g}")
     return v
 
 
