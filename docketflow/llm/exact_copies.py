@@ -1,61 +1,62 @@
 """Exact copies of texts, found with a two-pass Bloom filter.
 
 Copies are texts that are identical once ASCII white space is deleted.  The first pass reduces every
-text to a few bit positions of a Bloom filter and keeps the bits that were hit more than once.  In
-the second pass each row looks its bits up: if one of them was hit only once, its text is unique and
-the row goes straight through.  Only the other rows, those possibly repeated, are shuffled and
+text to a bit position of a Bloom filter and keeps the bits that were hit more than once.  In the second
+pass each row looks its bit up: if it was hit only once, the text is unique and the row goes straight
+through.  Only the other rows, those possibly repeated, are shuffled and
 compared in full.
 
-The filter has a fixed size (``FILTER_BLOCKS`` blocks of 4 KB, 16 MB in all), so it can always be
-sent to every executor.  Over more texts than it is sized for, more unique rows are shuffled for
-nothing; the result stays the same.
+The filter grows with the table, ``BITS_PER_KEY`` bits for each text, so that about one unique text in
+thirty is shuffled for nothing.  It goes to every executor and therefore stops growing at ``MOST_BLOCKS``
+(256 MB, enough for 67 million texts).  Beyond that more unique rows are shuffled, about a third of a
+billion; the result stays the same.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow.session import checkpoint_dir
 
-FILTER_BLOCKS = 4096
+BITS_PER_KEY = 32
 BLOCK_BITS = 32768
-PROBES = 3
-
+LEAST_BLOCKS, MOST_BLOCKS = 1024, 65536
 
-def without_space(text: Column) -> Column:
-    """The text without ASCII white space; null counts as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
 
+@dataclass(frozen=True)
+class BitFilter:
+    """A filter over 64-bit keys: ``bits`` has one row (block, bits) for each of ``blocks`` with any bit set."""
 
-def _block(key: Column) -> Column:
-    return F.pmod(key, F.lit(FILTER_BLOCKS)).cast("int")
+    bits: DataFrame
+    blocks: int
 
 
-def _bits(key: Column) -> list[Column]:
-    """Positions of a key inside its block, from 0."""
-    return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(BLOCK_BITS)) for i in range(PROBES)]
+def without_space(text: Column) -> Column:
+    """The text without ASCII white space; null counts as empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
 
 
-def hit_bits(keys: DataFrame, least: int = 1) -> DataFrame:
-    """The bits that the column ``key`` hits so many times at least: one row (block, bits) per block with any."""
-    hits = keys.select(_block(F.col("key")).alias("block"), F.explode(F.array(*_bits(F.col("key")))).alias("bit"))
-    repeated = hits.groupBy("block", "bit").count().where(F.col("count") >= least)
-    return repeated.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+def _place(key: Column, blocks: int) -> tuple[Column, Column]:
+    """The block of a key, and its bit inside the block from 0."""
+    return F.pmod(key, F.lit(blocks)).cast("int").alias("block"), F.pmod(F.xxhash64(key), F.lit(BLOCK_BITS)).alias("bit")
 
 
-def with_possibly_present(rows: DataFrame, filter_bits: DataFrame, name: str = "possibly_present") -> DataFrame:
-    """Add a column that is false only where the row's ``key`` is not among those that set the bits."""
+def hit_bits(keys: DataFrame, least: int = 1) -> BitFilter:
+    """The filter of the bits that the column ``key`` hits so many times at least, sized for the number of keys."""
+    blocks = min(MOST_BLOCKS, max(LEAST_BLOCKS, keys.count() * BITS_PER_KEY // BLOCK_BITS))
+    hits = keys.select(*_place(F.col("key"), blocks)).groupBy("block", "bit").count().where(F.col("count") >= least)
+    return BitFilter(hits.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")), blocks)
 
-    def is_set(bit: Column) -> Column:
-        byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
-        return F.getbit(byte.cast("long"), F.pmod(bit, F.lit(8)))
 
-    every = F.lit(1)
-    for bit in _bits(F.col("key")):
-        every = every * is_set(bit)
-    looked_up = rows.withColumn("block", _block(F.col("key"))).join(F.broadcast(filter_bits), "block", "left")
-    return looked_up.withColumn(name, F.coalesce(every == 1, F.lit(False))).drop("block", "bits")
+def with_possibly_present(rows: DataFrame, keys: BitFilter, name: str = "possibly_present") -> DataFrame:
+    """Add a column that is false only where the row's ``key`` is not among those that set the filter's bits."""
+    block, bit = _place(F.col("key"), keys.blocks)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    looked_up = rows.withColumn("block", block).join(F.broadcast(keys.bits), "block", "left")
+    return looked_up.withColumn(name, F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8))) == 1, F.lit(False))).drop("block", "bits")
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from docketflow.llm import exact_copies
 from docketflow.llm.exact_copies import copy_groups, without_copies
 
 
@@ -27,7 +29,10 @@ def odd_rows():
     return rows + [(2000, None), (2001, ""), (2002, " \r\n"), (2003, "long " * 50_000)]
 
 
-def test_groups_equal_brute_force(make_docs):
+@pytest.mark.parametrize("block_bits", [exact_copies.BLOCK_BITS, 1])
+def test_groups_equal_brute_force(make_docs, monkeypatch, block_bits):
+    monkeypatch.setattr(exact_copies, "BLOCK_BITS", block_bits)  # one bit a block: most unique texts look repeated
+    monkeypatch.setattr(exact_copies, "MOST_BLOCKS", exact_copies.MOST_BLOCKS if block_bits > 1 else 64)
     rows = odd_rows()
     groups, texts = expected(rows), dict(rows)
     found = copy_groups(make_docs(rows)).collect()
