@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketflow.llm.exact_copies import hit_bits, with_possibly_present
 from docketflow.llm.shared_files import filesystem
 from docketflow.session import run_dir
 
@@ -138,6 +139,10 @@ def records(file: BinaryIO, payloads: bool = True) -> Iterator[dict]:
         }
 
 
+#: What a record is made of; ``first_id`` is the page that has the same payload first.
+ARCHIVED = ["page_id", "url", "html", "first_id"]
+
+
 def write_archives(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Write a record for every row of ``page_id``, ``url``, ``html`` to archives in the shared folder.
 
@@ -145,13 +150,18 @@ def write_archives(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> Data
     equal payloads the smallest page id is the response, and rows that repeat that id are responses
     too, as are pages without an id where no other has the payload.  A task writes files of its own
     and only those of tasks that succeed are returned, so a lost executor leaves at most an unused file.
+    Pages are only shuffled where another one possibly has the same payload.
     """
     folder = run_dir(pages.sparkSession, "archives")
     written_at = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
-    shared = rows.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    columns = rows.join(shared, "digest", "left").select("page_id", "url", "html", "first_id")
+    keyed = rows.withColumn("key", F.xxhash64("digest"))
+    keyed = with_possibly_present(keyed, hit_bits(keyed.select("key"), least=2), "possibly_shared")
+    repeated = keyed.where("possibly_shared")
+    shared = repeated.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    alone = keyed.where("not possibly_shared").withColumn("first_id", F.lit(None).cast(pages.schema["page_id"].dataType))
+    columns = alone.select(*ARCHIVED).unionByName(repeated.join(shared, "digest", "left").select(*ARCHIVED))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = filesystem(folder)
@@ -184,7 +194,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes``,
     ``payload_digest`` (bare upper-case base32 SHA-1), ``payload`` (null for revisits, or for all if
-    not asked for) and ``valid``.  Each archive is read by one task.
+    not asked for) and ``valid``.  There are as many tasks as archives.
     """
     kinds = {"page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.int64()}
     kinds |= {"payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary(), "valid": pa.bool_()}
@@ -205,4 +215,5 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     ddl = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary, valid boolean"
-    return archives.select("path").repartition(F.col("path")).mapInArrow(read, ddl)
+    # An explicit number of tasks: paths are so short that Spark would otherwise merge them all into one.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(read, ddl)

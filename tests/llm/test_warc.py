@@ -4,6 +4,7 @@ import hashlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from docketflow.llm.warc import read_archives, record, records, write_archives
 
@@ -20,6 +21,8 @@ def test_round_trip(spark, rows):
     archives = write_archives(spark.createDataFrame(rows, PAGE), archive_bytes=2000)
     found = {r.page_id: r for r in read_archives(archives).collect()}
     assert found.keys() == {r[0] for r in rows} and archives.count() > 4
+    tasks = read_archives(archives, payloads=False).select(F.spark_partition_id()).distinct().count()
+    assert tasks > archives.count() / 3  # short paths are not merged into a few tasks
     first = {}
     for page_id, _, html in rows:
         first.setdefault(html or "", page_id)
