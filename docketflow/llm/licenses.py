@@ -34,8 +34,8 @@ PHRASES = {
 
 #: Versioned licences: label, keyword, names (words), versions.
 VERSIONED = [
-    ("gpl", "general public", "gnu general public licen[cs]e|gnu gpl", "1 2 3"),
-    ("gpl", "gpl", "gpl", "1 2 3"),
+    ("gpl", "general public", "gnu general public licen[cs]e", "1 2 3"),
+    ("gpl", "gpl", "gpl|gnu gpl", "1 2 3"),
     ("lgpl", "lesser general", "gnu lesser general public licen[cs]e|lesser general public licen[cs]e", "2.1 3"),
     ("lgpl", "library general", "gnu library general public licen[cs]e", "2"),
     ("lgpl", "lgpl", "lgpl", "2 2.1 3"),
@@ -76,7 +76,7 @@ STATEMENTS = [
     ("bsd", "redistribution and use", "redistribution and use in source and binary forms"),
     ("bsd", "clause", "[0234] clause bsd|bsd [0234] clause"),
     ("apache", "under the apache", "licen[cs]ed under the apache licen[cs]e"),
-    ("zlib", "zlib licen", "zlib(?: libpng)? licen[cs]e"),
+    ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e"),
     ("unlicense", "unlicense", "(?:the )?unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("cc0", "cc0", "cc0(?: 1 0)?"),
@@ -143,35 +143,33 @@ def detections(lowered: str) -> list[tuple[int, int, str]]:
         if present[rule.keyword]
         for m in rule.pattern.finditer(lowered)
     ]
-    kept: list[tuple[int, int, str]] = []
+    kept, taken = [], bytearray(len(lowered))
     for _, _, start, end, label in sorted(found):
-        if all(end <= s or start >= e for s, e, _ in kept):
+        if taken.find(1, start, end) < 0:
+            taken[start:end] = b"\1" * (end - start)
             kept.append((start, end, label))
     return sorted(kept)
 
 
-_WORD_BYTE = np.zeros(256, dtype=bool)
-_WORD_BYTE[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
-
-
-def count_words(lowered: str) -> int:
-    """Number of words of a lower-cased text, counted over its bytes."""
-    data = np.frombuffer(lowered.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-    inside = _WORD_BYTE[data]
-    return int(inside[:1].sum() + (inside[1:] & ~inside[:-1]).sum())
+def word_starts(lowered: str) -> np.ndarray:
+    """Where the words of a lower-cased text start, in code points."""
+    code = np.frombuffer(lowered.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    inside = (code >= 0x80) | ((code >= 0x61) & (code <= 0x7A)) | ((code >= 0x30) & (code <= 0x39))
+    return np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
 
 
 def scan(text: str | None) -> tuple[int, list[int], set[str], list[tuple[int, int, str]]]:
     """Words of a text, the word positions where a phrase starts, the phrases' labels, and all detections."""
     text = text or ""
     lowered = text.lower() if text.isascii() else text.translate(_TO_LOWER)
-    starts, labels = [], set()
+    places, labels = [], set()
     for label, keyword, pattern in _phrase_rules():
         if keyword in lowered:
-            for match in pattern.finditer(lowered):
-                starts.append(count_words(lowered[: match.start()]))
-                labels.add(label)
-    return count_words(lowered), sorted(starts), labels, detections(lowered)
+            found = [match.start() for match in pattern.finditer(lowered)]
+            places += found
+            labels |= {label} if found else set()
+    words = word_starts(lowered)
+    return len(words), np.searchsorted(words, sorted(places)).tolist(), labels, detections(lowered)
 
 
 _SCHEMA = (
@@ -188,7 +186,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     null without any), ``phrase_labels`` and ``labels`` (distinct, sorted, comma-joined; the latter
     with the rules' labels too), ``score`` (0 without a detection, nearer to 1 the more of the
     text's words belong to detections) and ``detections`` (code points).  Null texts count as empty,
-    repeated rows are scanned each, and other columns are ignored.
+    repeated rows are scanned each, other columns are ignored, and an empty table gives an empty result.
     """
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(_SCHEMA).fields])
 

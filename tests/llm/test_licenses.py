@@ -1,3 +1,4 @@
+import random
 import re
 
 from docketflow.llm.licenses import PHRASES, detections, scan_licenses, signature_rules
@@ -28,6 +29,31 @@ def test_phrases_equal_brute_force(make_docs):
         assert set(filter(None, r.phrase_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1
 
 
+def test_a_long_text_full_of_statements(make_docs):
+    text = "cc by " * 170_000
+    [row] = scan_licenses(make_docs([(1, text)])).collect()
+    assert (row.n_words, row.n_phrases, row.first_word, row.last_word) == (340_000, 170_000, 0, 339_998)
+    assert len(row.detections) == 170_000 and row.labels == "cc-by"
+
+
+def brute_force_detections(text):
+    found = [(-r.priority, m.start() - m.end(), m.start(), m.end(), r.label) for r in signature_rules() for m in r.pattern.finditer(text)]
+    kept = []
+    for _, _, start, end, label in sorted(found):
+        if not any(set(range(start, end)) & set(range(s, e)) for s, e, _ in kept):
+            kept.append((start, end, label))
+    return sorted(kept)
+
+
+def test_detections_equal_brute_force():
+    rng = random.Random(4)
+    # Licence statements put together at random for the test.
+    parts = ["gnu", "gpl", "general public license", "lesser", "version 2", "or later", "only", "mit license", "zlib libpng license", "cc by", "sa", "4.0", "apache", "license", ",", "2.0", "creative commons attribution"]
+    for _ in range(200):
+        text = " ".join(rng.choices(parts, k=12))
+        assert detections(text) == brute_force_detections(text)
+
+
 def labels(text):
     return [label for *_, label in detections(text.lower())]
 
