@@ -10,6 +10,8 @@ expressions; no Python runs in the tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,10 @@ SUPPORT = 5
 #: From this share of a value's information content on, a word gives the value away.
 DISCLOSURE = 0.95
 TERM = r"\p{L}{3,}+"
+#: E-mail addresses, or words up to the next address.
+ADDRESS_OR_TERM = rf"{PATTERNS['email']}|(?:(?!{PATTERNS['email']})\p{{L}}){{3,}}+"
+#: Matches whose places are added up in one go; longer lists would be copied once for each match.
+MATCHES = 512
 
 
 def _digits(match: Column) -> Column:
@@ -57,12 +63,18 @@ def _is_valid(kind: str, match: Column) -> Column:
         return F.when(F.length(_digits(match)).between(12, 19), _passes_luhn(_digits(match))).otherwise(False)
     if kind == "phone":
         return F.length(_digits(match)).between(9, 15)
-    return F.lit(True)
+    return ~match.contains("@") if kind == "term" else F.lit(True)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _spans(text: Column, pattern: Column, kind: str) -> Column:
+def _spans(text: Column, pattern: str, kind: str) -> Column:
     """Valid matches as (start, rank, end, value) in code points; the gaps between them give the places."""
-    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pieces = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
     none = F.from_json(F.lit("[]"), "array<struct<start:int,rank:int,end:int,value:string>>")
 
     def add(state: Column, piece: Column) -> Column:
@@ -72,20 +84,34 @@ def _spans(text: Column, pattern: Column, kind: str) -> Column:
         keep = piece["match"].isNotNull() & _is_valid(kind, piece["match"])
         return F.struct(F.coalesce(end, start).alias("at"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+    def add_block(state: Column, block: Column) -> Column:
+        done = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("spans")), add)
+        return _once(done, lambda d: F.struct(d["at"].alias("at"), F.concat(state["blocks"], F.array(d["spans"])).alias("blocks")))
+
+    def cut(found: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(found), F.lit(MATCHES)), lambda first: F.slice(found, first, F.lit(MATCHES)))
+
+    start = F.struct(F.lit(0).alias("at"), F.filter(F.array(none), lambda b: F.lit(False)).alias("blocks"))
+    return F.aggregate(_once(pieces, cut), start, add_block, lambda state: F.flatten(state["blocks"]))
 
 
 def pattern_spans(text: Column) -> Column:
     """All valid matches of the fixed patterns, by start and kind."""
-    found = [F.when(text.rlike(NEEDED[kind]), _spans(text, F.lit(pattern), kind)) for kind, pattern in PATTERNS.items()]
+    found = [F.when(text.rlike(NEEDED[kind]), _spans(text, pattern, kind)) for kind, pattern in PATTERNS.items()]
     none = F.from_json(F.lit("[]"), "array<struct<start:int,rank:int,end:int,value:string>>")
     return F.array_sort(F.concat(*[F.coalesce(f, none) for f in found]))
 
 
+def _lowered(text: Column) -> Column:
+    """The text in lower case, with as many characters as before."""
+    return F.lower(F.translate(text, "\u0130", "i"))
+
+
 def _terms(text: Column) -> Column:
     """The distinct words of a text, without those inside e-mail addresses."""
+    text = _lowered(text)
     plain = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
-    return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(TERM), F.lit(0)))
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(TERM), F.lit(0)))
 
 
 def _different(texts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -98,8 +124,8 @@ def disclosing_terms(texts: DataFrame, values: DataFrame) -> DataFrame:
     """The words that give a protected value away, for each text that holds it.
 
     ``texts`` has ``text_key`` and ``text``, ``values`` one row per different text and value it holds
-    (``text_key``, ``value``).  Returns ``text_key`` and ``terms``.  Copies of a text count once, beside
-    the value and elsewhere.
+    (``text_key``, ``value``).  Returns one row per ``text_key`` and ``term``.  Copies of a text count once,
+    beside the value and elsewhere.
     """
     keys = texts.select(F.col("text_key").alias("key")).checkpoint()
     # Values that stand in the same texts have the same words, so they are judged as one.
@@ -114,7 +140,15 @@ def disclosing_terms(texts: DataFrame, values: DataFrame) -> DataFrame:
     information = F.log(total / F.col("value_texts"))
     mutual = F.log(total * F.col("together") / (F.col("term_texts") * F.col("value_texts")))
     telling = pairs.join(everywhere, "term").where((information > 0) & (mutual >= DISCLOSURE * information)).select("held_by", "value_texts", "term")
-    return beside.join(telling, ["held_by", "value_texts", "term"]).groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    return beside.join(telling, ["held_by", "value_texts", "term"]).select("text_key", "term").distinct()
+
+
+def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of its ``terms`` in each text (``text_key``, ``marked``); words are looked up by a join."""
+    held = texts.join(terms.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    words = held.select("text_key", F.explode(_spans(_lowered(F.col("text")), ADDRESS_OR_TERM, "term")).alias("span"))
+    marked = words.withColumn("term", F.col("span.value")).join(terms, ["text_key", "term"])
+    return marked.groupBy("text_key").agg(F.collect_list("span").alias("marked"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -123,19 +157,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Returns one row per document: ``doc_id``, ``text_key`` (``xxhash64`` of the text) and ``spans``,
     each with ``start``, ``end`` (code points, exclusive), ``value`` and ``rank``, its kind's place in
     ``KINDS``.  Spans of different kinds can overlap, but a disclosing word never overlaps another
-    kind.  Null texts count as empty, repeated rows give repeated rows, other columns are ignored.
+    kind.  Null texts count as empty, repeated rows give repeated rows, other columns are ignored, and
+    an empty table gives an empty result.
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     found = texts.select("doc_id", "text_key", pattern_spans(F.col("text")).alias("spans")).checkpoint()
     values = found.where(F.size("spans") > 0).select("text_key", F.explode("spans").alias("s"))
     values = values.select("text_key", F.concat_ws(":", "s.rank", F.lower("s.value")).alias("value")).distinct()
-    terms = disclosing_terms(texts.select("text_key", "text"), values)
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    marked = texts.join(terms.withColumn("pattern", pattern), "text_key").dropDuplicates(["text_key"])
-    marked = marked.select("text_key", _spans(F.col("text"), F.col("pattern"), "term").alias("marked"))
-    apart = F.filter("marked", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    spans = F.when(F.col("marked").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", apart)))
+    terms = disclosing_terms(texts.select("text_key", "text"), values).checkpoint()
+    marked = _term_spans(texts.select("text_key", "text"), terms)
+    spans = F.when(F.col("marked").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "marked")))
     return found.join(marked, "text_key", "left").select("doc_id", "text_key", spans.alias("spans"))
 
 

@@ -72,6 +72,19 @@ def test_copies_of_a_text_do_not_hide_its_telling_words(make_docs):
     assert clean == {i: text.replace("Zimtstern", "[TERM]").replace("jo@example.org", "[EMAIL]") for i, text in rows}
 
 
+def test_long_texts_with_many_telling_words(make_docs):
+    # Words and the address are made up for the test.
+    letters = "abcdefghij"
+    words = ["w" + "".join(letters[int(c)] for c in str(i)) + "x" for i in range(100_000)]
+    text = "\u0130stanbul " + " ".join(words) + " \u00e9jo@example.org"
+    rows = [(1, text), *((10 + i, f"somebody wrote about wax and wbx, part {i}") for i in range(60))]
+    spans = {r.doc_id: r.spans for r in find_personal_data(make_docs(rows)).select("doc_id", "spans").collect()}
+    marked = [(s.start, s.end) for s in spans[1] if s["rank"] == KINDS.index("term")]
+    assert [text[s:e] for s, e in marked] == ["\u0130stanbul", *(w for w in words if w not in ("wax", "wbx"))]
+    assert [text[s.start : s.end] for s in spans[1] if s["rank"] == 0] == ["jo@example.org"]
+    assert all(not spans[10 + i] for i in range(60))
+
+
 def test_empty_table_and_repeated_rows(make_docs):
     assert find_personal_data(make_docs([])).count() == 0
     assert find_personal_data(make_docs([(1, "a@b.cd"), (1, "a@b.cd"), (None, "a@b.cd")])).count() == 3
