@@ -4,6 +4,9 @@ Each node of the tree is split at a weighted median of its widest metadata dimen
 leaf is one shard.  Neighbouring documents (same source, language, similar size) so stay together.
 The medians come from histograms that Spark computes for all nodes of a level at once, over a table
 that holds a few numbers per document; texts are read once.
+
+A cut can only fall between whole documents, and what it misses adds up from level to level.  So at the
+end a few documents move from the largest shards to the smallest until the bytes are even.
 """
 
 from __future__ import annotations
@@ -21,6 +24,11 @@ BINS = 1024
 TOLERANCE = 0.002
 #: A coordinate is a metadata value followed by so many bits that order documents of equal value.
 TIE_BITS = 32
+#: Documents below this size are counted by their exact size when shards are evened out, others by a size
+#: rounded up by at most a sixteenth, so the table of counts stays small.
+EXACT = 4096
+#: Documents from an eighth of a shard on are spread first, then those from a sixty-fourth on.
+LONG = (8, 64)
 
 
 @dataclass
@@ -96,7 +104,8 @@ def kd_shards(docs: DataFrame, shards: int = 40, dimensions: dict[str, Column] |
     (UTF-8 bytes of the text plus 16), ``text_crc32``, ``shard`` from 0 and ``slot``, the place in the
     shard, without gaps from 0.  A null text has no bytes, a null dimension counts as 0, and equal
     rows can lie in different shards, so no group of copies overfills one.  With few or very long
-    documents the shards are as even as whole documents allow.  An empty table gives an empty result.
+    documents the shards are as even as moving whole documents can make them.  An empty table gives an
+    empty result, and other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
@@ -124,16 +133,84 @@ def kd_shards(docs: DataFrame, shards: int = 40, dimensions: dict[str, Column] |
     while nodes := [n for n in nodes if n.shards > 1]:
         _split_level(points.withColumn("part", _first_shard(root)), nodes, full_width, TOLERANCE * (total or 0) / shards)
         nodes = [half for n in nodes for half in n.split()]
-    return _with_slots(points.withColumn("shard", _first_shard(root)))
+    placed = points.select("doc_id", "size", "text_crc32", "row", _first_shard(root).alias("shard"))
+    # Long documents, a few for each shard at most, are spread first; the others fill up around them.
+    size, everything = F.col("size"), F.lit(True)
+    for part in LONG:
+        placed = _evened(placed, shards, size, size * part * shards >= (total or 0))
+    rounded_to = F.pow(F.lit(2), F.floor(F.log2(size)) - 4)
+    placed = _evened(placed, shards, (F.ceil(size / rounded_to) * rounded_to).cast("long"), everything)
+    return _with_slots(_evened(placed, shards, F.when(size < EXACT, size), everything))
+
+
+def _planned_moves(sizes: list[int], movable: list[dict[int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """Moves that even out the shards: (from, size, first, end, to) moves documents first to end of one size.
+
+    ``sizes`` holds the bytes of each shard, ``movable`` its number of documents by size.  Each step moves
+    half the difference between the largest shard that can still give and the smallest one, or as near to
+    it as documents allow; if all are longer, the shortest goes where that makes the two more even.
+    """
+    sizes, moves = list(sizes), []
+    taken = [dict.fromkeys(counts, 0) for counts in movable]
+    givers = set(range(len(sizes)))
+    while givers:
+        giver = max(givers, key=lambda s: sizes[s])
+        taker = min(range(len(sizes)), key=lambda s: sizes[s])
+        difference = sizes[giver] - sizes[taker]
+        left = {size: n - taken[giver][size] for size, n in movable[giver].items() if n > taken[giver][size]}
+        chosen, room = {}, difference // 2
+        for size in sorted(left, reverse=True):
+            if number := min(left[size], room // size):
+                chosen[size] = number
+                room -= number * size
+        if not chosen and min(left, default=difference) < difference:
+            chosen = {min(left): 1}
+        if not chosen:
+            givers.remove(giver)
+        for size, number in chosen.items():
+            first = taken[giver][size]
+            moves.append((giver, size, first, first + number, taker))
+            taken[giver][size] += number
+            sizes[giver] -= number * size
+            sizes[taker] += number * size
+    return moves
+
+
+def _evened(placed: DataFrame, shards: int, about: Column, among: Column) -> DataFrame:
+    """Move documents between shards until the bytes of the documents ``among`` which to choose are even.
+
+    ``about`` is a document's size or slightly more, from few different values; null keeps it in its shard.
+    Few rows move, the rest stay as read.
+    """
+    sizes, movable = [0] * shards, [{} for _ in range(shards)]
+    chosen = placed.where(among).withColumn("about", about)
+    for shard, like, number, total in chosen.groupBy("shard", "about").agg(F.count("*"), F.sum("size")).collect():
+        sizes[shard] += total
+        if like is not None:
+            movable[shard][like] = number
+    moves = _planned_moves(sizes, movable)
+    if not moves:
+        return placed
+    plan = placed.sparkSession.createDataFrame(moves, "from int, like long, first long, end long, to int")
+    concerned = F.broadcast(plan.selectExpr("from as shard", "like as about").distinct())
+    numbered = _numbered(chosen.join(concerned, ["shard", "about"], "left_semi"), ["shard", "about"])
+    to_move = F.expr("shard = from and about = like and number >= first and number < end")
+    moved = numbered.join(F.broadcast(plan), to_move, "left").withColumn("shard", F.coalesce("to", "shard"))
+    rest = placed.withColumn("about", F.when(among, about)).join(concerned, ["shard", "about"], "left_anti")
+    return rest.select(placed.columns).unionByName(moved.select(placed.columns)).checkpoint()
+
+
+def _numbered(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``number``, from 0 within equal ``keys``; rows are ordered only within a key and a read partition."""
+    rows = rows.withColumn("part", F.shiftright("row", 33))
+    counts = rows.groupBy(*keys, "part").count()
+    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("part")) - F.col("count")
+    starts = counts.select(*keys, "part", earlier.alias("start"))
+    place = F.row_number().over(Window.partitionBy(*keys, "part").orderBy("row")) - 1
+    numbered = rows.withColumn("place", place).join(starts, [*keys, "part"])
+    return numbered.withColumn("number", F.col("start") + F.col("place")).drop("part", "place", "start")
 
 
 def _with_slots(placed: DataFrame) -> DataFrame:
-    """Number the documents of each shard; rows are ordered only within a shard and a read partition."""
-    part = F.shiftright("row", 33).alias("part")
-    placed = placed.select("doc_id", "size", "text_crc32", "shard", "row", part)
-    counts = placed.groupBy("shard", "part").count()
-    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("part")) - F.col("count")
-    starts = counts.select("shard", "part", earlier.alias("start"))
-    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("row")) - 1
-    numbered = placed.withColumn("place", place).join(starts, ["shard", "part"])
-    return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("place")).alias("slot"))
+    """Number the documents of each shard."""
+    return _numbered(placed, ["shard"]).select("doc_id", "size", "text_crc32", "shard", F.col("number").alias("slot"))

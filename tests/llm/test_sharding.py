@@ -26,6 +26,14 @@ def test_shards_are_even_despite_copies(make_docs):
     assert len(sizes) == 7 and all(abs(s - mean) < 0.03 * mean for s in sizes.values())
 
 
+def test_small_tables_with_long_documents_are_even(make_docs):
+    rng = random.Random(3)
+    rows = [(i, "x" * min(30_000, int(200 * rng.paretovariate(1)))) for i in range(3000)]
+    sizes = check(rows, kd_shards(make_docs(rows), 40).collect(), 40)
+    mean = sum(sizes.values()) / 40
+    assert len(sizes) == 40 and all(abs(s - mean) < 0.02 * mean for s in sizes.values())
+
+
 def test_like_metadata_stays_together(make_docs):
     rows = [(i, "x" * 100) for i in range(300)]
     placed = {r.doc_id: r.shard for r in kd_shards(make_docs(rows), 3).collect()}
