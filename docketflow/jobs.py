@@ -26,8 +26,8 @@ from docketflow.operators import listing, ranges, store
 from docketflow.plans import backfill as bf
 from docketflow.plans import incremental as inc
 from docketflow.plans import refresh as rf
-from docketflow.plans import published, reports, validation
-from docketflow.session import checkpoint_dir, run_dir
+from docketflow.plans import fetching, history, published, reports, research, validation
+from docketflow.session import checkpoint_dir, run_dir, stored
 from docketflow.sources import store_csv, tables
 from docketflow.streaming import jobs as streams
 
@@ -237,6 +237,12 @@ def latest_case_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.latest_case_capture(tables.case_pages(spark, tables_dir))
 
 
+def case_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each captured case record, with the span in which it was current."""
+    checkpoint_dir(spark)
+    return history.case_versions(tables.case_pages(spark, tables_dir))
+
+
 def party_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every party of each case, from its newest usable page."""
     return reports.party_roster(tables.case_pages(spark, tables_dir))
@@ -348,6 +354,12 @@ def retry_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.retry_candidates(lp, pages)
 
 
+def plan_fetches(spark: SparkSession, tables_dir: str, start=None, as_of=None) -> DataFrame:
+    """Everything the next run must fetch: unsearched dates, failed pages and open cases."""
+    lp, pages = _pages(spark, tables_dir)
+    return fetching.plan_fetches(_store(spark, tables_dir), lp, pages, start, as_of)
+
+
 def attach_case_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked listing rows with the newest page of their case."""
     lp, pages = _pages(spark, tables_dir)
@@ -477,6 +489,17 @@ def export_store_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_case_store(store_csv.read_store_text(spark, path))
 
 
+def release_public_cases(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Write case data that does not reveal tenants, apart from the store; the released table read back."""
+    return stored(research.release_public_cases(_published(spark, tables_dir), k), "release_public_cases")
+
+
+def attorney_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odds ratios of a judgment for the landlord, by lawyers, courts and filing years."""
+    checkpoint_dir(spark)
+    return research.attorney_effect(_published(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ ranges
 
 
@@ -582,6 +605,18 @@ def update_and_refresh_store(spark: SparkSession, tables_dir: str, as_of=None, s
     return inc.update_and_refresh_store(spark, path, lp, pages, as_of, f"{folder}/issues", start, end).store
 
 
+def rebuild_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild a store from all captures and its own rows, in one commit; the new store read back.
+
+    Stored rows that cannot be used are written apart with their reasons first.
+    """
+    folder, path = _seed_store(spark, tables_dir, "rebuild_store")
+    raw = tables.raw_store(spark, tables_dir)
+    validation.write_set_aside(store.validate_case_store(raw), folder)
+    store_csv.replace_store(spark, history.rebuild_store(raw, *_pages(spark, tables_dir)), path)
+    return _read_back(spark, path)
+
+
 def replace_store(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Replace a store with its incremental update; the result read back."""
     return incremental_update(spark, tables_dir, as_of)

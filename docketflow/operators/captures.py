@@ -56,20 +56,20 @@ def newest_page_ids(pages: DataFrame, wanted: DataFrame | None = None) -> DataFr
     return latest_capture(meta, ["case_number"]).select("case_number", "page_id")
 
 
-def _bit(page_id: Column) -> tuple[Column, Column]:
-    """The block of the filter that an id belongs to, and its bit there."""
-    bit = F.pmod(F.xxhash64(page_id), F.lit(FILTER_BITS))
+def _bit(key: Column) -> tuple[Column, Column]:
+    """The block of the filter that a key belongs to, and its bit there."""
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     return F.floor(bit / BLOCK_BITS).alias("_block"), (bit % BLOCK_BITS).alias("_bit")
 
 
-def pages_among(pages: DataFrame, ids: DataFrame) -> DataFrame:
-    """The pages whose id is listed in ``ids``, and a few others, chosen while they are scanned.
+def pages_among(pages: DataFrame, ids: DataFrame, key: str = "page_id") -> DataFrame:
+    """The pages whose ``key`` is listed in ``ids``, and a few others, chosen while they are scanned.
 
     A bit filter over the ids goes to every task, so that whole pages are never shuffled and those not
     wanted are dropped before anything parses them.  Its size is bounded (``FILTER_BITS``): among very
     many ids more unwanted pages pass, and callers settle the choice on the compact rows after parsing.
     """
-    block, bit = _bit(F.col("page_id"))
+    block, bit = _bit(F.col(key))
     blocks = ids.select(block, bit).groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
     byte = F.conv(F.hex(F.substring("_bits", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
     looked_up = pages.withColumns({"_block": block, "_bit": bit}).join(F.broadcast(blocks), "_block")

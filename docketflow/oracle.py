@@ -11,7 +11,7 @@ have no entry.
 """
 
 from docketflow.operators import case_pages, listing, ranges, store
-from docketflow.plans import backfill, published, refresh, reports
+from docketflow.plans import backfill, fetching, history, published, refresh, reports, research
 
 ORACLE_SQL: dict[str, str] = {
     "read_case_store": store.READ_CASE_STORE_SQL,
@@ -88,6 +88,10 @@ ORACLE_SQL: dict[str, str] = {
     "serial_filings": published.SERIAL_FILINGS_SQL,
     "capture_latency": listing.CAPTURE_LATENCY_SQL,
     "issue_reasons_by_month": reports.ISSUE_REASONS_BY_MONTH_SQL,
+    "rebuild_store": history.REBUILD_STORE_SQL,
+    "case_versions": history.CASE_VERSIONS_SQL,
+    "plan_fetches": fetching.PLAN_FETCHES_SQL,
+    "release_public_cases": research.RELEASE_PUBLIC_CASES_SQL,
 }
 
 # Jobs whose result is fixed only on some columns when rows tie; compare these.

@@ -81,11 +81,16 @@ def publish_cases(raw_store: DataFrame) -> DataFrame:
     ).select(*PUBLISHED_COLUMNS)
 
 
+def zip_code(address: Column) -> Column:
+    """The five-digit ZIP code that ends an address; null without one."""
+    found = F.regexp_extract(strip_text(address), r"(?:^|[^0-9])([0-9]{5})(?:-[0-9]{4})?$", 1)
+    return F.when(found != "", found)
+
+
 def filings_by_zip(published: DataFrame) -> DataFrame:
     """Cases per ZIP code at the end of the tenant's address and filing month."""
-    found = F.regexp_extract(strip_text(F.col("defendant_address")), r"(?:^|[^0-9])([0-9]{5})(?:-[0-9]{4})?$", 1)
     return published.groupBy(
-        F.when(found != "", found).alias("zip"), month_start(F.col("filed_date")).alias("filed_month")
+        zip_code(F.col("defendant_address")).alias("zip"), month_start(F.col("filed_date")).alias("filed_month")
     ).agg(F.count("*").alias("cases"))
 
 
@@ -232,9 +237,10 @@ published AS (
 
 PUBLISH_CASES_SQL = f"WITH {SQL_PUBLISHED} SELECT * FROM published"
 
+SQL_ZIP = f"nullif(regexp_extract(defendant_address, '(^|[^0-9])([0-9]{{5}})(-[0-9]{{4}})?{_SQL_WS}*$', 2), '')"
 FILINGS_BY_ZIP_SQL = f"""
 WITH {SQL_PUBLISHED}
-SELECT nullif(regexp_extract(defendant_address, '(^|[^0-9])([0-9]{{5}})(-[0-9]{{4}})?{_SQL_WS}*$', 2), '') AS zip,
+SELECT {SQL_ZIP} AS zip,
        CAST(date_trunc('month', filed_date) AS DATE) AS filed_month, count(*) AS cases
 FROM published GROUP BY ALL
 """
