@@ -26,7 +26,7 @@ from docketflow.operators import listing, ranges, store
 from docketflow.plans import backfill as bf
 from docketflow.plans import incremental as inc
 from docketflow.plans import refresh as rf
-from docketflow.plans import fetching, history, published, reports, research, validation
+from docketflow.plans import fetching, history, names, published, reports, research, validation
 from docketflow.session import checkpoint_dir, run_dir, stored
 from docketflow.sources import store_csv, tables
 from docketflow.streaming import jobs as streams
@@ -489,6 +489,12 @@ def export_store_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_case_store(store_csv.read_store_text(spark, path))
 
 
+def landlord_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plaintiff names that are probably one landlord, spelled differently."""
+    checkpoint_dir(spark)
+    return names.landlord_name_variants(_published(spark, tables_dir))
+
+
 def release_public_cases(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Write case data that does not reveal tenants, apart from the store; the released table read back."""
     return stored(research.release_public_cases(_published(spark, tables_dir), k), "release_public_cases")
