@@ -34,7 +34,7 @@ def numbered_turns(turns: DataFrame, tie_break: list[str]) -> DataFrame:
 
     Rows are put in one global order over all tasks, so a conversation with very many turns is spread out.
     """
-    ordered = with_sequence(turns, ["conv_id", "turn", *tie_break]).checkpoint()
+    ordered = with_sequence(turns, ["conv_id", "turn", *tie_break])
     first = ordered.groupBy("conv_id").agg(F.min("seq").alias("first"), F.count("*").alias("length"))
     return ordered.join(first, "conv_id").withColumn("place", F.col("seq") - F.col("first")).drop("seq", "first")
 

@@ -6,7 +6,9 @@ work spread out:
 
 * ``with_sequence`` numbers rows 1..n in a global order using range
   partitioning, per-partition row ids and a per-partition offset table (one
-  row per partition, a proven size bound, broadcast).
+  row per partition, a proven size bound, broadcast).  The partitioned rows are
+  stored first: computed twice, their limits could differ from one time to the
+  other, and the offsets would not fit.
 * ``previous_value`` finds, for each row, the value of the row before it
   within its key, splitting each key into sub-groups (for instance one per
   capture day) so that a key holding a large share of all rows is spread over
@@ -20,15 +22,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketflow.session import stored
+
 
 def with_sequence(df: DataFrame, order: Sequence[str], name: str = "seq") -> DataFrame:
-    """Add a 1-based position in the global order of ``order`` (ties broken by the given columns only)."""
+    """Add a 1-based position in the global order of ``order`` (ties broken by the given columns only).
+
+    Needs a checkpoint folder, where the ordered rows are written once.
+    """
     order = list(order)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     rid = F.monotonically_increasing_id()
     local = ranged.withColumns(
         {"_part": F.spark_partition_id(), "_rid": rid}
     ).withColumn("_local", F.col("_rid") - F.shiftleft(F.col("_part").cast("long"), 33))
+    local = stored(local.drop("_rid"), "sequence")
     counts = local.groupBy("_part").agg(F.count("*").alias("_n"))
     # One row per partition: the running total of earlier partitions.
     offsets = counts.select(
@@ -37,7 +45,7 @@ def with_sequence(df: DataFrame, order: Sequence[str], name: str = "seq") -> Dat
     )
     numbered = local.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(name, F.col("_offset") + F.col("_local") + 1).drop(
-        "_part", "_rid", "_local", "_offset"
+        "_part", "_local", "_offset"
     )
 
 
