@@ -32,9 +32,14 @@ def usable_records(case_pages: DataFrame) -> DataFrame:
 
 
 def _first_candidates(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per key the candidate that ranks first, and the first one with a disposition."""
+    """Per key the candidate that ranks first, and the first one with a disposition.
+
+    Comparing whole rows takes a sort.  Rows are dealt out evenly before it, so that its memory does not
+    grow with what one task reads from a file, nor with the rows of one case.
+    """
     candidate = F.struct("last_updated", *CAPTURE_ORDER, *FIELDS)
-    return rows.groupBy(*keys).agg(
+    columns = [*keys, "last_updated", *CAPTURE_ORDER, *FIELDS]
+    return rows.select(*dict.fromkeys(columns)).repartition(*dict.fromkeys(columns)).groupBy(*keys).agg(
         F.max(candidate).alias("first"),
         F.max(F.when(F.col("disposition").isNotNull(), candidate)).alias("decided"),
     )

@@ -114,3 +114,10 @@ def test_nothing_searched_yet(spark):
     )
     plan = fetching.plan_fetches(store, spark.createDataFrame([], schema.LISTING_PAGES), spark.createDataFrame([], schema.CASE_PAGES))
     assert [tuple(r) for r in plan.collect()] == [("open", None, None, None, "A")]
+
+
+def test_candidates_are_dealt_out_before_they_are_sorted(spark):
+    raw = raw_store(spark, [{"case_number": "A"}])
+    rebuilt = history.rebuild_store(raw, listing_pages_df(spark, []), case_pages_df(spark, []))
+    plan = rebuilt._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2  # those of pages and of stored rows
