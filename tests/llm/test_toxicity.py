@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from docketflow.llm.toxicity import fit, toxicity, train, without_toxic
+from docketflow.llm.toxicity import BUCKETS, _counts, _examples, fit, toxicity, train, without_toxic
 
 # Insults and labels made up for the test.
 INSULTS = ["grobling", "groblings", "vilewort", "snotface"]
@@ -38,3 +38,12 @@ def test_nothing_to_learn_rejects_nothing(make_docs, spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert without_toxic(make_docs([(1, "a"), (2, None)]), train(make_docs([]), none)).count() == 2
     assert fit([], []).score("anything") < 0.01
+
+
+def test_every_labelled_text_counts(make_docs, spark):
+    rows = [(i, "same " + INSULTS[0] * (i % 2)) for i in range(9000)]
+    labels = spark.range(9000).selectExpr("id doc_id", "cast(id % 2 as int) toxic")
+    examples = _examples(make_docs(rows), labels)
+    fitted = examples.where("fitted").count()
+    assert examples.count() == 9000 and fitted > 7000
+    assert _counts(examples)[:BUCKETS].sum(axis=1).max() == fitted
