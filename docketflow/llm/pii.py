@@ -120,6 +120,14 @@ def _different(texts: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.where("not possibly_repeated").unionByName(rows.where("possibly_repeated").dropDuplicates(["text_key"]))
 
 
+def _holding(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row per different text whose ``text_key`` is in ``keys``; hardly any other text is shuffled."""
+    keys = keys.select("text_key").distinct()
+    present = hit_bits(keys.select(F.col("text_key").alias("key")))
+    near = with_possibly_present(texts.withColumn("key", F.col("text_key")), present).where("possibly_present")
+    return near.select(*texts.columns).dropDuplicates(["text_key"]).join(keys, "text_key", "left_semi")
+
+
 def disclosing_terms(texts: DataFrame, values: DataFrame) -> DataFrame:
     """The words that give a protected value away, for each text that holds it.
 
@@ -131,8 +139,7 @@ def disclosing_terms(texts: DataFrame, values: DataFrame) -> DataFrame:
     # Values that stand in the same texts have the same words, so they are judged as one.
     together_in = values.groupBy("value").agg(F.count("*").alias("value_texts"), F.bit_xor("text_key").alias("held_by"))
     holders = values.join(together_in, "value").select("text_key", "held_by", "value_texts").distinct().checkpoint()
-    held = texts.join(holders.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
-    beside = held.select("text_key", F.explode(_terms(F.col("text"))).alias("term")).join(holders, "text_key")
+    beside = _holding(texts, holders).select("text_key", F.explode(_terms(F.col("text"))).alias("term")).join(holders, "text_key")
     pairs = beside.groupBy("held_by", "value_texts", "term").agg(F.count("*").alias("together"))
     pairs = pairs.where((F.col("together") >= SUPPORT) | (2 * F.col("together") >= F.col("value_texts")))
     everywhere = _different(texts, keys).select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("term_texts"))
@@ -145,8 +152,7 @@ def disclosing_terms(texts: DataFrame, values: DataFrame) -> DataFrame:
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Every place of its ``terms`` in each text (``text_key``, ``marked``); words are looked up by a join."""
-    held = texts.join(terms.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
-    words = held.select("text_key", F.explode(_spans(_lowered(F.col("text")), ADDRESS_OR_TERM, "term")).alias("span"))
+    words = _holding(texts, terms).select("text_key", F.explode(_spans(_lowered(F.col("text")), ADDRESS_OR_TERM, "term")).alias("span"))
     marked = words.withColumn("term", F.col("span.value")).join(terms, ["text_key", "term"])
     return marked.groupBy("text_key").agg(F.collect_list("span").alias("marked"))
 

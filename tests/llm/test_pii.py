@@ -1,5 +1,9 @@
+import json
 import random
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -85,6 +89,33 @@ def test_long_texts_with_many_telling_words(make_docs):
     assert all(not spans[10 + i] for i in range(60))
 
 
+SHUFFLE_RUN = """
+import random, sys
+from docketflow.llm.pii import find_personal_data
+from docketflow.session import build_session
+
+log = sys.argv[1]
+conf = {"spark.eventLog.enabled": "true", "spark.eventLog.dir": log, "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false"}
+spark = build_session("local[2]", **conf, **{"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+rng = random.Random(5)
+texts = [" ".join(rng.choice("abcdefghij") + rng.choice("abcdefghij") for _ in range(5000)) for _ in range(200)]
+# The person and the address are made up for the test.
+texts += ["Zimtstern, jo@example.org"]
+docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+assert [r.doc_id for r in find_personal_data(docs).where("size(spans) = 2").collect()] == [200]
+spark.stop()
+"""
+
+
+def test_texts_without_personal_data_are_not_shuffled(scratch_dir):
+    root = Path(__file__).resolve().parents[2]
+    subprocess.run([sys.executable, "-c", SHUFFLE_RUN, scratch_dir], cwd=root, check=True, timeout=600)
+    (log,) = (f for f in Path(scratch_dir).iterdir() if f.is_file() and not f.name.startswith("."))
+    tasks = [e["Task Metrics"] for e in map(json.loads, log.read_text().splitlines()) if e["Event"] == "SparkListenerTaskEnd"]
+    shuffled = sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks)
+    assert 0 < shuffled < 200 * 15_000 / 20
+
+
 def test_empty_table_and_repeated_rows(make_docs):
     assert find_personal_data(make_docs([])).count() == 0
     assert find_personal_data(make_docs([(1, "a@b.cd"), (1, "a@b.cd"), (None, "a@b.cd")])).count() == 3
