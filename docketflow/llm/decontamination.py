@@ -31,15 +31,16 @@ def word_codes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(codes: str) -> Column:
-    """Hashes under every mask at each position of the words, as (seed, at)."""
+def _seeds(texts: DataFrame) -> DataFrame:
+    """Hashes of the words in ``codes`` under every mask at each position, as rows with ``at`` and ``seed``.
 
-    def under_masks(at: Column) -> Column:
-        hashed = [F.xxhash64(F.lit(m), *[F.get(codes, at + i) for i in mask]) for m, mask in enumerate(MASKS)]
-        return F.array(*[F.struct(h.alias("seed"), at.alias("at")) for h in hashed])
-
-    starts = F.when(F.size(codes) >= SPAN, F.sequence(F.lit(0), F.size(codes) - SPAN))
-    return F.flatten(F.transform(starts, under_masks))
+    Positions become rows before they are hashed: Spark compiles functions of columns, but interprets
+    those inside array functions, which takes many times as long.
+    """
+    starts = F.when(F.size("codes") >= SPAN, F.sequence(F.lit(0), F.size("codes") - SPAN))
+    placed = texts.select("*", F.explode(starts).alias("at"))
+    hashed = [F.xxhash64(F.lit(m), *[F.get("codes", F.col("at") + i) for i in mask]) for m, mask in enumerate(MASKS)]
+    return placed.select("*", F.explode(F.array(*hashed)).alias("seed")).drop("codes")
 
 
 def _best_stretch(agreeing: Column, length: Column) -> Column:
@@ -60,13 +61,11 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     items = benchmark.select("item_id", word_codes(F.col("text")).alias("item_codes"))
-    wanted = items.select("item_id", F.explode(_seeds("item_codes")).alias("s")).select("s.seed", "item_id", F.col("s.at").alias("item_at"))
-    wanted = wanted.distinct().checkpoint()
+    wanted = _seeds(items.withColumnRenamed("item_codes", "codes")).withColumnRenamed("at", "item_at").distinct().checkpoint()
     if wanted.count() <= BROADCAST_HASHES:
         wanted = F.broadcast(wanted)
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
-    seeds = texts.select("text_key", word_codes(F.col("text")).alias("codes")).select("text_key", F.explode(_seeds("codes")).alias("s"))
-    hits = seeds.select("text_key", "s.seed", F.col("s.at").alias("at")).join(wanted, "seed")
+    hits = _seeds(texts.select("text_key", word_codes(F.col("text")).alias("codes"))).join(wanted, "seed")
     placed = hits.select("text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint()
 
     hit_texts = texts.join(placed.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])

@@ -3,7 +3,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from docketflow.llm.decontamination import contaminated, without_leaks
+from docketflow.llm.decontamination import MASKS, SPAN, _seeds, contaminated, without_leaks
 
 WORDS = [f"w{i}" for i in range(400)] + ["the", "of", "and"] * 40
 
@@ -49,6 +49,16 @@ def test_every_place_of_replaced_words_is_found(make_docs, spark):
     assert {(r.doc_id, r.item_id) for r in contaminated(make_docs(rows), benchmark).collect()} == leaks
 
 
+def test_hashes_are_compiled(spark, capsys):
+    seeds = _seeds(spark.createDataFrame([(1, list(range(20))), (2, [1, 2, 3]), (3, [])], "text_key long, codes array<long>"))
+    assert {(r.text_key, r["at"]) for r in seeds.collect()} == {(1, at) for at in range(20 - SPAN + 1)}
+    assert seeds.count() == len(MASKS) * (20 - SPAN + 1)
+    capsys.readouterr()
+    seeds.explain()
+    plan = capsys.readouterr().out
+    assert "xxhash64" in plan and "lambda" not in plan
+
+
 def test_empty_tables(make_docs, spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contaminated(make_docs([]), none).count() == 0
